@@ -31,13 +31,24 @@ AS_OF_YEAR = 2026
 OLDEST_YEAR = 1900
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
+def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq", keep: Column | None = None) -> DataFrame:
     """One row per key (nulls form one group): the row with the lowest `order`.
 
     A partial min_by aggregate runs before the shuffle, so hot keys are reduced
-    to one row per map task before they move.
+    to one row per map task before they move. With `keep`, only rows where it
+    holds compete (the others get a null order, which min_by never picks), and
+    keys with no such row disappear: a filter applied inside the aggregate, so
+    it is evaluated once and never pushed below expensive projections.
     """
-    return df.groupBy(*keys).agg(F.expr(f"min_by(struct(*), {Q.ident(order)})").alias("_first")).select("_first.*")
+    cols = df.columns
+    if keep is None:
+        agg = F.expr(f"min_by(struct(*), {Q.ident(order)})")
+    else:
+        agg = F.min_by(F.struct(*[F.col(Q.ident(c)) for c in cols]), F.when(keep, F.col(Q.ident(order))))
+    out = df.groupBy(*keys).agg(agg.alias("_first"))
+    if keep is not None:
+        out = out.filter(F.col("_first").isNotNull())
+    return out.select("_first.*")
 
 
 def drop_exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",)) -> DataFrame:
@@ -103,10 +114,20 @@ def price_per_sqm(df: DataFrame) -> DataFrame:
     )
 
 
+def within_price_cap(cap: float = MAX_PRICE_PER_SQR) -> Column:
+    """True unless a sale is above the per-m2 cap; rows without a value survive."""
+    bad = (F.col("listing_type") == "Sale") & (F.col("price_per_sqr") > F.lit(float(cap)))
+    return ~F.coalesce(bad, F.lit(False))
+
+
 def drop_price_outliers(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFrame:
     """CL7: drop sales above the per-m2 cap; rows without a value survive."""
-    bad = (F.col("listing_type") == "Sale") & (F.col("price_per_sqr") > F.lit(float(cap)))
-    return df.filter(~F.coalesce(bad, F.lit(False)))
+    return df.filter(within_price_cap(cap))
+
+
+def dedupe_within_cap(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFrame:
+    """CL7 then CL8 in one aggregate: the earliest row per listing_id among rows within the cap."""
+    return keep_first(df, ["listing_id"], keep=within_price_cap(cap))
 
 
 def dedupe_by_id(df: DataFrame) -> DataFrame:

@@ -82,19 +82,40 @@ def rule_tags_sql(items: str, rule_list) -> str:
     return f"array_distinct(transform({items}, t -> CASE {cases} ELSE t END))"
 
 
-def detail_pages(pages_with_els: DataFrame, source: str) -> DataFrame:
-    return pages_with_els.filter((F.col("source") == source) & (F.col("kind") == "detail"))
+# ---- staging -----------------------------------------------------------------------
+#
+# A node lookup (`filter(els, ...)`) is computed once as its own column; later
+# stages only read that column. Referencing a lookup twice inside one
+# expression would evaluate it twice, and inside a lambda once per element.
+
+
+def stage(df: DataFrame, exprs: dict[str, str]) -> DataFrame:
+    return df.select("*", *[F.expr(e).alias(n) for n, e in exprs.items()])
+
+
+def last_per_key_sql(arr: str, key: str) -> str:
+    """Entries of an already-computed array column whose key has no later duplicate."""
+    return f"filter({arr}, (x, i) -> NOT exists(slice({arr}, i + 2, size({arr}) + 1), y -> y.{key} = x.{key}))"
 
 
 # ---- site A: embedded state ------------------------------------------------------
 
+NEXT_DATA = f"e.tag = 'script' AND {attr('id')} = '__NEXT_DATA__'"
 
-def embedded_state(els_pages: DataFrame) -> DataFrame:
-    """Parsed `props.pageProps.ad` of the first `script#__NEXT_DATA__`; pages without one drop out."""
-    script = first(f"e.tag = 'script' AND {attr('id')} = '__NEXT_DATA__'")
-    ad = f"from_json({script}.raw, {Q.q(STATE_SCHEMA)}).props.pageProps.ad"
-    valid = f"json_object_keys(get_json_object({script}.raw, '$.props.pageProps.ad')) IS NOT NULL"
-    return els_pages.select("*", F.expr(ad).alias("_ad"), F.expr(valid).alias("_has_ad")).filter("_has_ad")
+
+def with_state(els_pages: DataFrame) -> DataFrame:
+    """Adds `_ad` (the parsed props.pageProps.ad, null when absent or bad) and `_p` (its params)."""
+    s1 = stage(els_pages, {"_state_raw": first(NEXT_DATA) + ".raw"})
+    s2 = stage(
+        s1,
+        {
+            "_ad": (
+                "CASE WHEN json_object_keys(get_json_object(_state_raw, '$.props.pageProps.ad')) IS NOT NULL "
+                f"THEN from_json(_state_raw, {Q.q(STATE_SCHEMA)}).props.pageProps.ad END"
+            )
+        },
+    )
+    return stage(s2, {"_p": params_entries_sql()})
 
 
 def params_entries_sql(ad: str = "_ad") -> str:
@@ -105,20 +126,23 @@ def params_entries_sql(ad: str = "_ad") -> str:
     )
 
 
+STATE_PRICE = "CASE WHEN _ad.price IS NOT NULL AND size(_ad.price) > 0 THEN try_cast(_ad.price['value'] AS DOUBLE) END"
+STATE_CURRENCY = (
+    "CASE WHEN _ad.price IS NOT NULL AND size(_ad.price) > 0 THEN coalesce(try_element_at(_ad.price, 'currency'), 'USD') END"
+)
+
+
 def embedded_state_fields(els_pages: DataFrame) -> DataFrame:
     """Listing id, price, currency, description, params map and raw place names of the state."""
-    st = embedded_state(els_pages)
-    entries = params_entries_sql()
-    last_only = f"filter({entries}, (x, i) -> NOT exists(slice({entries}, i + 2, size({entries}) + 1), y -> y.key = x.key))"
-    has_price = "_ad.price IS NOT NULL AND size(_ad.price) > 0"
+    st = with_state(els_pages).filter(F.col("_ad").isNotNull())
     desc = strip("_ad.description")
     return st.select(
         "page_id",
         F.expr("_ad.id").alias("ad_id"),
-        F.expr(f"CASE WHEN {has_price} THEN try_cast(_ad.price['value'] AS DOUBLE) END").alias("price"),
-        F.expr(f"CASE WHEN {has_price} THEN coalesce(try_element_at(_ad.price, 'currency'), 'USD') END").alias("currency"),
+        F.expr(STATE_PRICE).alias("price"),
+        F.expr(STATE_CURRENCY).alias("currency"),
         F.expr(f"nullif(substring({desc}, 1, {STATE_DESCRIPTION_LIMIT}), '')").alias("description"),
-        F.expr(f"map_from_entries({last_only})").alias("params"),
+        F.expr(f"map_from_entries({last_per_key_sql('_p', 'key')})").alias("params"),
         F.expr("_ad.location.region.name").alias("region_name"),
         F.expr("coalesce(nullif(_ad.location.district.name, ''), _ad.location.city.name)").alias("district_name"),
     )
@@ -159,28 +183,37 @@ def _labels_for(field: str, labels: dict[str, str]) -> list[str]:
     return [k for k, f in labels.items() if f == field]
 
 
-def state_attribute_exprs(entries: str) -> dict[str, str]:
-    out = {}
+def with_state_attributes(st: DataFrame, prefix: str = "_st_") -> DataFrame:
+    """Per field, the typed value of the last param that sets it (null without one)."""
+    raw = {}
     for field in STATE_FIELDS:
         keys = _labels_for(field, V.SITE_A_LABELS)
-        last = f"try_element_at(filter({entries}, x -> {Q.in_list('x.key', keys)}), -1)"
-        out[field] = f"CASE WHEN {last} IS NOT NULL THEN {typed_value_sql(field, f'{last}.value', V.SITE_A_TRANSLATIONS)} END"
-    return out
+        raw[f"{prefix}raw_{field}"] = f"try_element_at(filter(_p, x -> {Q.in_list('x.key', keys)}), -1).value"
+    s = stage(st, raw)
+    typed = {
+        f"{prefix}{f}": f"CAST(CASE WHEN {prefix}raw_{f} IS NOT NULL THEN "
+        f"{typed_value_sql(f, f'{prefix}raw_{f}', V.SITE_A_TRANSLATIONS)} END AS {S.LOG_SCHEMA[f].dataType.simpleString()})"
+        for f in STATE_FIELDS
+    }
+    return stage(s, typed)
 
 
 def state_attributes(els_pages: DataFrame) -> DataFrame:
     """The state's attribute params typed per field; the last param setting a field wins."""
-    st = embedded_state(els_pages).select("page_id", F.expr(params_entries_sql()).alias("_p"))
-    exprs = state_attribute_exprs("_p")
-    return st.select("page_id", *[F.expr(e).cast(S.LOG_SCHEMA[f].dataType).alias(f) for f, e in exprs.items()])
+    st = with_state_attributes(with_state(els_pages).filter(F.col("_ad").isNotNull()))
+    return st.select("page_id", *[F.col(f"_st_{f}").alias(f) for f in STATE_FIELDS])
 
 
 # ---- site A: page fallbacks --------------------------------------------------------
 
 PRICE_PATTERN = "(?iU)(?:[$€£]\\s*[\\d\\s.,]+|[\\d\\s.,]+(?:у\\.е\\.|сум|UZS|USD|EUR|RUB|руб|\\$|€|£))"
+PRICE_NUMBER = "(?U)([\\d\\s]+(?:[.,]\\d+)?)"
+SELLER_TAGS = ["span", "p", "div", "strong", "h4", "h3"]
+NEGOTIABLE_TAGS = ["span", "p", "div", "strong"]
 
 
 def price_sql(text: str) -> tuple[str, str]:
+    """(price, currency) of a price text: currency by keyword, first digit run as the number."""
     low = f"lower({text})"
     currency = (
         f"CASE WHEN instr({low}, 'сум') > 0 OR instr({low}, 'uzs') > 0 THEN 'UZS' "
@@ -188,225 +221,296 @@ def price_sql(text: str) -> tuple[str, str]:
         f"WHEN instr({low}, 'eur') > 0 OR instr({text}, '€') > 0 THEN 'EUR' "
         f"WHEN instr({low}, 'gbp') > 0 OR instr({text}, '£') > 0 THEN 'GBP' ELSE 'USD' END"
     )
-    num = f"regexp_extract({text}, {Q.q('(?U)([\\d\\s]+(?:[.,]\\d+)?)')}, 1)"
+    num = f"regexp_extract({text}, {Q.q(PRICE_NUMBER)}, 1)"
     price = f"try_cast(replace(replace(nullif({num}, ''), ' ', ''), ',', '.') AS DOUBLE)"
     return price, currency
 
 
-def page_price_exprs() -> dict[str, str]:
-    el = first(f"{tag_in(['strong', 'span', 'div', 'p'])} AND char_length(e.text) < 40 AND e.text RLIKE {Q.q(PRICE_PATTERN)}")
-    price, currency = price_sql(f"{el}.text")
-    return {"price": f"CASE WHEN {el} IS NOT NULL THEN {price} END", "currency": f"CASE WHEN {el} IS NOT NULL THEN {currency} ELSE 'USD' END"}
+def heading_pattern(heading: str) -> str:
+    return "(?iU)^" + _regex_escape(heading) + "\\s*(.+)"
 
 
-def page_price(els_pages: DataFrame) -> DataFrame:
-    """Visible price and currency from the first short price-like element of a site A page."""
-    e = page_price_exprs()
-    return els_pages.select("page_id", F.expr(e["price"]).alias("price"), F.expr(e["currency"]).alias("currency"))
+def _regex_escape(s: str) -> str:
+    return "".join("\\" + c if c in ".^$*+?()[]{}|\\" else c for c in s)
 
 
-def seller_negotiable_exprs() -> dict[str, str]:
-    neg = f"exists(els, e -> {tag_in(['span', 'p', 'div', 'strong'])} AND char_length(e.text) < 60 AND instr(lower(e.text), 'договорн') > 0)"
+def site_a_lookups() -> dict[str, str]:
+    """Stage 1 of the site A page rules: one node lookup per rule."""
+    price_cond = f"{tag_in(['strong', 'span', 'div', 'p'])} AND char_length(e.text) < 40 AND e.text RLIKE {Q.q(PRICE_PATTERN)}"
     kws = [k for k, _ in V.SELLER_KEYWORDS]
-    el = first(f"{tag_in(['span', 'p', 'div', 'strong', 'h4', 'h3'])} AND char_length(e.text) <= 60 AND {Q.any_contains('lower(e.text)', kws)}")
-    cases = " ".join(f"WHEN instr(lower({el}.text), {Q.q(k)}) > 0 THEN {Q.q(v)}" for k, v in V.SELLER_KEYWORDS)
-    return {"seller_type": f"CASE {cases} END", "negotiable": f"CAST({neg} AS INT)"}
+    seller_cond = f"{tag_in(SELLER_TAGS)} AND char_length(e.text) <= 60 AND {Q.any_contains('lower(e.text)', kws)}"
+    neg = f"exists(els, e -> {tag_in(NEGOTIABLE_TAGS)} AND char_length(e.text) < 60 AND instr(lower(e.text), 'договорн') > 0)"
+    list_tags = tag_in(["li", "p", "span", "div"])
+    return {
+        "_price_text": first(price_cond) + ".text",
+        "_seller_text": first(seller_cond) + ".text",
+        "_negotiable": f"CAST({neg} AS INT)",
+        "_amen_text": first(f"{list_tags} AND e.text RLIKE {Q.q(heading_pattern(V.SITE_A_AMENITY_HEADING))}") + ".text",
+        "_near_text": first(f"{list_tags} AND e.text RLIKE {Q.q(heading_pattern(V.SITE_A_NEARBY_HEADING))}") + ".text",
+    }
 
 
-def page_seller_negotiable(els_pages: DataFrame) -> DataFrame:
-    """Seller type from the seller card and the negotiable mark of each site A page."""
-    e = seller_negotiable_exprs()
-    return els_pages.select("page_id", F.expr(e["seller_type"]).alias("seller_type"), F.expr(e["negotiable"]).alias("negotiable"))
+def seller_sql(text: str = "_seller_text") -> str:
+    cases = " ".join(f"WHEN instr(lower({text}), {Q.q(k)}) > 0 THEN {Q.q(v)}" for k, v in V.SELLER_KEYWORDS)
+    return f"CASE {cases} END"
 
 
-def heading_list_sql(heading: str, rule_list) -> str:
-    """Items after `heading` in the first li/p/span/div that starts with it, translated to tags."""
-    pattern = "(?iU)^" + _regex_escape(heading) + "\\s*(.+)"
-    el = first(f"{tag_in(['li', 'p', 'span', 'div'])} AND e.text RLIKE {Q.q(pattern)}")
-    rest = f"regexp_extract({el}.text, {Q.q(pattern)}, 1)"
+def heading_list_sql(text: str, heading: str, rule_list) -> str:
+    """Items after the heading, trimmed, translated by the first matching rule, deduplicated."""
+    rest = f"regexp_extract({text}, {Q.q(heading_pattern(heading))}, 1)"
     items = f"transform(split({rest}, ','), t -> {strip('t')})"
-    return f"CASE WHEN {el} IS NOT NULL THEN array_join({rule_tags_sql(items, rule_list)}, ', ') END"
+    return f"CASE WHEN {text} IS NOT NULL THEN array_join({rule_tags_sql(items, rule_list)}, ', ') END"
+
+
+def _page_fallback_cols(df: DataFrame) -> DataFrame:
+    s = stage(df, site_a_lookups())
+    price, currency = price_sql("_price_text")
+    return stage(
+        s,
+        {
+            "_page_price": f"CASE WHEN _price_text IS NOT NULL THEN {price} END",
+            "_page_currency": f"CASE WHEN _price_text IS NOT NULL THEN {currency} ELSE 'USD' END",
+            "_page_seller": seller_sql(),
+            "_page_amenities": heading_list_sql("_amen_text", V.SITE_A_AMENITY_HEADING, V.SITE_A_AMENITY_RULES),
+            "_page_nearby": heading_list_sql("_near_text", V.SITE_A_NEARBY_HEADING, V.SITE_A_NEARBY_RULES),
+        },
+    )
 
 
-def _regex_escape(s: str) -> str:
-    return "".join("\\" + c if c in ".^$*+?()[]{}|\\" else c for c in s)
+def page_price(els_pages: DataFrame) -> DataFrame:
+    """Visible price and currency from the first short price-like element of a site A page."""
+    s = _page_fallback_cols(els_pages)
+    return s.select("page_id", F.col("_page_price").alias("price"), F.col("_page_currency").alias("currency"))
+
+
+def page_seller_negotiable(els_pages: DataFrame) -> DataFrame:
+    """Seller type from the seller card and the negotiable mark of each site A page."""
+    s = _page_fallback_cols(els_pages)
+    return s.select("page_id", F.col("_page_seller").alias("seller_type"), F.col("_negotiable").alias("negotiable"))
 
 
 def page_tag_lines(els_pages: DataFrame) -> DataFrame:
     """Amenity and nearby lists of each site A page, translated into English tags."""
-    return els_pages.select(
-        "page_id",
-        F.expr(heading_list_sql(V.SITE_A_AMENITY_HEADING, V.SITE_A_AMENITY_RULES)).alias("amenities"),
-        F.expr(heading_list_sql(V.SITE_A_NEARBY_HEADING, V.SITE_A_NEARBY_RULES)).alias("nearby"),
-    )
-
+    s = _page_fallback_cols(els_pages)
+    return s.select("page_id", F.col("_page_amenities").alias("amenities"), F.col("_page_nearby").alias("nearby"))
 
-def labelled_value_sql(label: str) -> str:
-    """Value of a site A attribute label: the label node's parent's (or grandparent's)
-    next sibling, else a 'Label: value' text node."""
-    exact = first(f"e.tag = '#text' AND (e.text = {Q.q(label)} OR e.text = {Q.q(label + ':')})")
-    parent = node_at(f"{exact}.parent")
-    grand = node_at(f"{parent}.parent")
-    sib = f"CASE WHEN {parent}.next >= 0 THEN {node_at(f'{parent}.next')}.text WHEN {grand}.next >= 0 THEN {node_at(f'{grand}.next')}.text END"
-    combined_pat = "(?U)^" + _regex_escape(label) + ":\\s*.+"
-    combined = first(f"e.tag = '#text' AND e.text RLIKE {Q.q(combined_pat)}")
-    after = strip(f"substring({combined}.text, instr({combined}.text, ':') + 1)")
-    return f"CASE WHEN {exact} IS NOT NULL THEN nullif({sib}, '') WHEN {combined} IS NOT NULL THEN {after} END"
 
+def with_labelled_attributes(df: DataFrame, prefix: str = "_lb_") -> DataFrame:
+    """Site A attribute labels on the page, typed per field.
 
-def labelled_attribute_exprs() -> dict[str, str]:
-    """Per field, the first of its labels (in label order) that gives a value, typed."""
-    out = {}
+    A text node that is exactly the label (optionally with ':') takes the text
+    of its parent's next sibling, else its grandparent's; only without such a
+    node is a 'Label: value' text node used. Per field the first label (in
+    label order) giving a value wins.
+    """
+    labels = list(V.SITE_A_LABELS)
+    exact_case = " ".join(
+        f"WHEN e.text IN ({Q.q(lab)}, {Q.q(lab + ':')}) THEN {i}" for i, lab in enumerate(labels)
+    )
+    combined_re = "(?U)^(" + "|".join(_regex_escape(lab) for lab in labels) + "):\\s*.+"
+    s0 = stage(
+        df,
+        {
+            "_label_hits": (
+                "filter(transform(filter(els, e -> e.tag = '#text' AND e.text != ''), e -> named_struct("
+                f"'x', CASE {exact_case} END, "
+                f"'c', nullif(regexp_extract(e.text, {Q.q(combined_re)}, 1), ''), "
+                "'parent', e.parent, 'text', e.text)), h -> h.x IS NOT NULL OR h.c IS NOT NULL)"
+            )
+        },
+    )
+    look = {}
+    for i, lab in enumerate(labels):
+        look[f"{prefix}x{i}"] = f"try_element_at(filter(_label_hits, h -> h.x = {i}), 1).parent"
+        look[f"{prefix}c{i}"] = f"try_element_at(filter(_label_hits, h -> h.c = {Q.q(lab)}), 1).text"
+    s1 = stage(s0, look)
+    parents = {f"{prefix}p{i}": f"CASE WHEN {prefix}x{i} >= 0 THEN {node_at(f'{prefix}x{i}')} END" for i in range(len(labels))}
+    s2 = stage(s1, parents)
+    vals = {}
+    for i, _ in enumerate(labels):
+        par = f"{prefix}p{i}"
+        grand = f"CASE WHEN {par}.parent >= 0 THEN {node_at(f'{par}.parent')} END"
+        sib = (
+            f"CASE WHEN {par}.next >= 0 THEN {node_at(f'{par}.next')}.text "
+            f"WHEN ({grand}).next >= 0 THEN {node_at(f'({grand}).next')}.text END"
+        )
+        after = strip(f"substring({prefix}c{i}, instr({prefix}c{i}, ':') + 1)")
+        vals[f"{prefix}v{i}"] = (
+            f"CASE WHEN {prefix}x{i} IS NOT NULL THEN nullif({sib}, '') WHEN {prefix}c{i} IS NOT NULL THEN {after} END"
+        )
+    s3 = stage(s2, vals)
+    per_field = {}
     for field in STATE_FIELDS:
-        vals = [labelled_value_sql(lab) for lab in _labels_for(field, V.SITE_A_LABELS)]
-        raw = vals[0] if len(vals) == 1 else f"coalesce({', '.join(vals)})"
-        out[field] = f"CASE WHEN ({raw}) IS NOT NULL THEN {typed_value_sql(field, f'({raw})', V.SITE_A_TRANSLATIONS)} END"
-    return out
+        idx = [i for i, lab in enumerate(labels) if V.SITE_A_LABELS[lab] == field]
+        per_field[f"{prefix}raw_{field}"] = (
+            f"{prefix}v{idx[0]}" if len(idx) == 1 else f"coalesce({', '.join(f'{prefix}v{i}' for i in idx)})"
+        )
+    s4 = stage(s3, per_field)
+    typed = {
+        f"{prefix}{f}": f"CAST(CASE WHEN {prefix}raw_{f} IS NOT NULL THEN "
+        f"{typed_value_sql(f, f'{prefix}raw_{f}', V.SITE_A_TRANSLATIONS)} END AS {S.LOG_SCHEMA[f].dataType.simpleString()})"
+        for f in STATE_FIELDS
+    }
+    return stage(s4, typed)
+
+
+PUBLISHED_MARK = "(?iU)(?:Опубликовано|Published)\\s*(.+)"
+DAY_MONTH_YEAR = "(?U)([0-9]{1,2})\\s+([а-яa-z]+)\\s+([0-9]{4})"
 
 
-def published_sql(as_of: str) -> str:
+def with_published(df: DataFrame, as_of: str) -> DataFrame:
     """Site A 'Published' line: today, yesterday or 'd month yyyy'; other text kept as written."""
-    marker = "(?iU)(?:Опубликовано|Published)\\s*(.+)"
     spaced = "regexp_replace(e.text, '(?i)(Опубликовано|Published)', '$1 ')"
-    el = first(f"{tag_in(['span', 'div', 'p'])} AND {spaced} RLIKE {Q.q(marker)}")
-    raw = strip(f"regexp_extract(regexp_replace({el}.text, '(?i)(Опубликовано|Published)', '$1 '), {Q.q(marker)}, 1)")
-    low = f"lower({raw})"
-    dm = "(?U)([0-9]{1,2})\\s+([а-яa-z]+)\\s+([0-9]{4})"
+    s1 = stage(df, {"_pub_el": first(f"{tag_in(['span', 'div', 'p'])} AND {spaced} RLIKE {Q.q(PUBLISHED_MARK)}") + ".text"})
+    raw = strip(f"regexp_extract(regexp_replace(_pub_el, '(?i)(Опубликовано|Published)', '$1 '), {Q.q(PUBLISHED_MARK)}, 1)")
+    s2 = stage(s1, {"_pub_raw": f"CASE WHEN _pub_el IS NOT NULL THEN {raw} END"})
     from kvartal.operators.logs import MONTHS
 
-    month = f"coalesce({Q.map_get(f'regexp_extract({low}, {Q.q(dm)}, 2)', {k: str(v) for k, v in MONTHS.items()})}, '1')"
+    low = "lower(_pub_raw)"
+    month_word = f"regexp_extract({low}, {Q.q(DAY_MONTH_YEAR)}, 2)"
+    month = f"coalesce({Q.map_get(month_word, {k: str(v) for k, v in MONTHS.items()})}, '1')"
     named = (
-        f"format_string('%02d/%02d/%s', CAST(regexp_extract({low}, {Q.q(dm)}, 1) AS INT), "
-        f"CAST({month} AS INT), regexp_extract({low}, {Q.q(dm)}, 3))"
+        f"format_string('%02d/%02d/%s', CAST(regexp_extract({low}, {Q.q(DAY_MONTH_YEAR)}, 1) AS INT), "
+        f"CAST({month} AS INT), regexp_extract({low}, {Q.q(DAY_MONTH_YEAR)}, 3))"
     )
-    return (
-        f"CASE WHEN {el} IS NULL THEN NULL "
-        f"WHEN instr({low}, 'сегодня') > 0 OR instr({low}, 'today') > 0 THEN date_format({as_of}, 'dd/MM/yyyy') "
-        f"WHEN instr({low}, 'вчера') > 0 OR instr({low}, 'yesterday') > 0 THEN date_format(date_sub({as_of}, 1), 'dd/MM/yyyy') "
-        f"WHEN {low} RLIKE {Q.q(dm)} THEN {named} ELSE {raw} END"
+    return stage(
+        s2,
+        {
+            "_published": (
+                "CASE WHEN _pub_raw IS NULL THEN NULL "
+                f"WHEN instr({low}, 'сегодня') > 0 OR instr({low}, 'today') > 0 THEN date_format({as_of}, 'dd/MM/yyyy') "
+                f"WHEN instr({low}, 'вчера') > 0 OR instr({low}, 'yesterday') > 0 THEN date_format(date_sub({as_of}, 1), 'dd/MM/yyyy') "
+                f"WHEN {low} RLIKE {Q.q(DAY_MONTH_YEAR)} THEN {named} ELSE _pub_raw END"
+            )
+        },
     )
 
 
-def description_sql() -> str:
+def with_description(df: DataFrame) -> DataFrame:
     """Site A description: marked containers first, else the longest plain text block."""
-    data_cy = first(attr("data-cy") + " = 'ad_description'")
-    itemprop = first(attr("itemprop") + " = 'description'")
     id_cond = "lower(coalesce(" + attr("id") + ", '')) LIKE '%description%' AND char_length(e.text_sp) > 20"
     class_cond = (
         tag_in(["div", "section", "article"])
         + " AND instr(lower(coalesce(" + attr("class") + ", '')), 'description') > 0"
         + " AND char_length(e.text_sp) > 20"
     )
-    picks = [
-        f"CASE WHEN char_length({data_cy}.text_sp) > 20 THEN {data_cy}.text_sp END",
-        f"CASE WHEN char_length({itemprop}.text_sp) > 20 THEN {itemprop}.text_sp END",
-        first(id_cond) + ".text_sp",
-        first(class_cond) + ".text_sp",
-    ]
     price_like = Q.q("([0-9]{5,}|USD|UZS|у\\.е\\.)")
     no_block = "NOT exists(els, x -> x.pos > e.pos AND x.pos <= e.last AND x.tag IN ('nav', 'ul', 'ol', 'table'))"
     blocks = (
         "filter(els, e -> e.tag IN ('div', 'section', 'article', 'p') AND char_length(e.text_sp) > 60 "
         f"AND char_length(e.text_sp) < 5000 AND NOT substring(e.text_sp, 1, 50) RLIKE {price_like} AND {no_block})"
     )
-    picks.append(f"array_max(transform({blocks}, e -> named_struct('n', char_length(e.text_sp), 'p', -e.pos, 't', e.text_sp))).t")
-    return f"substring(coalesce({', '.join(picks)}), 1, {DESCRIPTION_LIMIT})"
+    s1 = stage(
+        df,
+        {
+            "_d1": first(attr("data-cy") + " = 'ad_description'") + ".text_sp",
+            "_d2": first(attr("itemprop") + " = 'description'") + ".text_sp",
+            "_d3": first(id_cond) + ".text_sp",
+            "_d4": first(class_cond) + ".text_sp",
+            "_d5": f"array_max(transform({blocks}, e -> named_struct('n', char_length(e.text_sp), 'p', -e.pos, 't', e.text_sp))).t",
+        },
+    )
+    pick = (
+        "coalesce(CASE WHEN char_length(_d1) > 20 THEN _d1 END, "
+        "CASE WHEN char_length(_d2) > 20 THEN _d2 END, _d3, _d4, _d5)"
+    )
+    return stage(s1, {"_page_description": f"substring({pick}, 1, {DESCRIPTION_LIMIT})"})
 
 
 def normalize_place_sql(x: str) -> str:
     """Site A place name: spaces collapsed, sale/rent prefixes dropped, aliases applied."""
-    cleaned = f"regexp_replace({Q.collapse_ws(x)}, '^[ ,]+|[ ,]+$', '')"
-    cleaned = f"regexp_replace({cleaned}, {Q.q('(?iU)^(?:Продажа|Аренда(?:\\s+долгосрочная)?|Посуточно)\\s*-\\s*')}, '')"
-    key = f"replace(replace(lower({cleaned}), '’', ''''), '`', '''')"
+    cleaned = f"regexp_replace(regexp_replace({Q.collapse_ws(x)}, '^[ ,]+|[ ,]+$', ''), {Q.q('(?iU)^(?:Продажа|Аренда(?:\\s+долгосрочная)?|Посуточно)\\s*-\\s*')}, '')"
     return (
-        f"CASE WHEN nullif({cleaned}, '') IS NULL OR {Q.in_list(key, V.BREADCRUMB_SKIP)} THEN NULL "
-        f"ELSE coalesce({Q.map_get(key, V.SITE_A_PLACE_ALIASES)}, {cleaned}) END"
+        f"transform(array({cleaned}), c -> CASE WHEN nullif(c, '') IS NULL "
+        f"OR {Q.in_list(_fold('c'), V.BREADCRUMB_SKIP)} THEN NULL "
+        f"ELSE coalesce({Q.map_get(_fold('c'), V.SITE_A_PLACE_ALIASES)}, c) END)[0]"
     )
 
 
-def breadcrumb_sql() -> tuple[str, str]:
+def _fold(c: str) -> str:
+    return f"replace(replace(lower({c}), '’', ''''), '`', '''')"
+
+
+def with_breadcrumb(df: DataFrame) -> DataFrame:
     """Region and district from the first breadcrumb list with a known region or two crumbs."""
+    regions = Q.in_list("lower(t)", V.SITE_A_REGIONS)
     crumbs = "transform(filter(els, x -> x.pos > c.pos AND x.pos <= c.last AND x.tag = 'li'), x -> x.text)"
     named = f"filter(transform({crumbs}, t -> {normalize_place_sql('t')}), t -> t IS NOT NULL)"
-    lists = f"filter(transform(filter(els, c -> c.tag IN ('nav', 'ol', 'ul')), c -> {named}), n -> size(n) >= 2 OR exists(n, t -> {Q.in_list('lower(t)', V.SITE_A_REGIONS)}))"
-    best = f"try_element_at({lists}, 1)"
-    reg_pos = f"array_position(transform({best}, t -> {Q.in_list('lower(t)', V.SITE_A_REGIONS)}), true)"
-    region = f"CASE WHEN {reg_pos} > 0 THEN element_at({best}, CAST({reg_pos} AS INT)) ELSE try_element_at({best}, -2) END"
-    district = f"CASE WHEN {reg_pos} > 0 THEN CASE WHEN size({best}) > {reg_pos} THEN element_at({best}, -1) END ELSE try_element_at({best}, -1) END"
-    return region, district
+    lists = f"filter(transform(filter(els, c -> c.tag IN ('nav', 'ol', 'ul')), c -> {named}), n -> size(n) >= 2 OR exists(n, t -> {regions}))"
+    s1 = stage(df, {"_crumbs": f"try_element_at({lists}, 1)"})
+    s2 = stage(s1, {"_crumb_reg_pos": f"array_position(transform(_crumbs, t -> {regions}), true)"})
+    return stage(
+        s2,
+        {
+            "_crumb_region": "CASE WHEN _crumb_reg_pos > 0 THEN element_at(_crumbs, CAST(_crumb_reg_pos AS INT)) ELSE try_element_at(_crumbs, -2) END",
+            "_crumb_district": (
+                "CASE WHEN _crumb_reg_pos > 0 THEN CASE WHEN size(_crumbs) > _crumb_reg_pos THEN element_at(_crumbs, -1) END "
+                "ELSE try_element_at(_crumbs, -1) END"
+            ),
+        },
+    )
 
 
 def extract_site_a(els_pages: DataFrame) -> DataFrame:
-    """Whole site A records: embedded state first, then labelled attributes, then page fallbacks."""
-    script = first(f"e.tag = 'script' AND {attr('id')} = '__NEXT_DATA__'")
-    ad_sql = f"CASE WHEN json_object_keys(get_json_object({script}.raw, '$.props.pageProps.ad')) IS NOT NULL THEN from_json({script}.raw, {Q.q(STATE_SCHEMA)}).props.pageProps.ad END"
-    base = els_pages.select(
-        "*",
-        F.expr(ad_sql).alias("_ad"),
-        F.to_date("fetched_at").alias("_as_of"),
-    ).withColumn("_p", F.expr(params_entries_sql()))
-    state = state_attribute_exprs("_p")
-    labelled = labelled_attribute_exprs()
-    price_el = page_price_exprs()
-    seller = seller_negotiable_exprs()
-    has_price = "_ad.price IS NOT NULL AND size(_ad.price) > 0"
-    st_price = f"CASE WHEN {has_price} THEN try_cast(_ad.price['value'] AS DOUBLE) END"
-    st_cur = f"CASE WHEN {has_price} THEN coalesce(try_element_at(_ad.price, 'currency'), 'USD') END"
-    region_st = normalize_place_sql("_ad.location.region.name")
-    district_st = normalize_place_sql("coalesce(nullif(_ad.location.district.name, ''), _ad.location.city.name)")
-    crumb_region, crumb_district = breadcrumb_sql()
-    desc_state = f"nullif(substring({strip('_ad.description')}, 1, {STATE_DESCRIPTION_LIMIT}), '')"
-    fields = {}
-    for f in STATE_FIELDS:
-        fields[f] = f"coalesce({state[f]}, {labelled[f]})"
-    fields["seller_type"] = f"coalesce({fields['seller_type']}, {seller['seller_type']})"
-    out = base.select(
-        "*",
-        *[F.expr(e).alias(f"_f_{f}") for f, e in fields.items()],
-        F.expr(f"CASE WHEN {st_price} IS NOT NULL THEN {st_price} ELSE {price_el['price']} END").alias("_price"),
-        F.expr(f"CASE WHEN {st_price} IS NOT NULL THEN {st_cur} ELSE {price_el['currency']} END").alias("_currency"),
-        F.expr(region_st).alias("_region_st"),
-        F.expr(district_st).alias("_district_st"),
-        F.expr(crumb_region).alias("_crumb_region"),
-        F.expr(crumb_district).alias("_crumb_district"),
-        F.expr(f"coalesce({desc_state}, {description_sql()})").alias("_description"),
-        F.expr(heading_list_sql(V.SITE_A_AMENITY_HEADING, V.SITE_A_AMENITY_RULES)).alias("_amenities"),
-        F.expr(heading_list_sql(V.SITE_A_NEARBY_HEADING, V.SITE_A_NEARBY_RULES)).alias("_nearby"),
-        F.expr(seller["negotiable"]).alias("_negotiable"),
-        F.expr(published_sql("_as_of")).alias("_published"),
+    """Whole site A records: embedded state first, then labelled attributes, then page fallbacks.
+
+    Price and currency fall back as a pair; if region or district is missing
+    from the state, a breadcrumb that names a place replaces both.
+    """
+    df = els_pages.withColumn("_as_of", F.to_date("fetched_at"))
+    df = with_state_attributes(with_state(df))
+    df = with_labelled_attributes(df)
+    df = _page_fallback_cols(df)
+    df = with_published(df, "_as_of")
+    df = with_description(df)
+    df = with_breadcrumb(df)
+    df = stage(
+        df,
+        {
+            "_region_st": normalize_place_sql("_ad.location.region.name"),
+            "_district_st": normalize_place_sql("coalesce(nullif(_ad.location.district.name, ''), _ad.location.city.name)"),
+            "_state_price": STATE_PRICE,
+            "_state_currency": STATE_CURRENCY,
+            "_state_description": f"nullif(substring({strip('_ad.description')}, 1, {STATE_DESCRIPTION_LIMIT}), '')",
+        },
     )
     loc_missing = F.col("_region_st").isNull() | F.col("_district_st").isNull()
     crumbs_found = F.col("_crumb_region").isNotNull() | F.col("_crumb_district").isNotNull()
     use_crumb = loc_missing & crumbs_found
+    state_priced = F.col("_state_price").isNotNull()
+    fields = {f: F.coalesce(F.col(f"_st_{f}"), F.col(f"_lb_{f}")) for f in STATE_FIELDS}
+    fields["seller_type"] = F.coalesce(fields["seller_type"], F.col("_page_seller"))
     cols = {
         "listing_id": F.coalesce(F.expr("_ad.id"), site_a_url_id(F.col("url"))),
         "source": F.lit(SITE_A),
-        **{f: F.col(f"_f_{f}") for f in STATE_FIELDS},
+        **fields,
         "region": F.when(use_crumb, F.col("_crumb_region")).otherwise(F.col("_region_st")),
         "district": F.when(use_crumb, F.col("_crumb_district")).otherwise(F.col("_district_st")),
-        "amenities": F.col("_amenities"),
-        "nearby": F.col("_nearby"),
+        "amenities": F.col("_page_amenities"),
+        "nearby": F.col("_page_nearby"),
         "negotiable": F.col("_negotiable"),
-        "price": F.col("_price"),
-        "currency": F.col("_currency"),
+        "price": F.when(state_priced, F.col("_state_price")).otherwise(F.col("_page_price")),
+        "currency": F.when(state_priced, F.col("_state_currency")).otherwise(F.col("_page_currency")),
         "published_date": F.col("_published"),
-        "description": F.col("_description"),
+        "description": F.coalesce(F.col("_state_description"), F.col("_page_description")),
         "date_scraped": F.date_format("_as_of", "yyyy-MM-dd"),
         "url": F.col("url"),
     }
-    return out.select("page_id", *[cols[c].cast(S.LOG_SCHEMA[c].dataType).alias(c) for c in S.RAW_COLUMNS])
+    return df.select("page_id", *[cols[c].cast(S.LOG_SCHEMA[c].dataType).alias(c) for c in S.RAW_COLUMNS])
 
 
 # ---- site B ---------------------------------------------------------------------------
 
+LD_BLOCK = (
+    "e.tag = 'script' AND " + attr("type") + " = 'application/ld+json' "
+    "AND json_object_keys(e.raw) IS NOT NULL AND get_json_object(e.raw, '$[''@type'']') = 'RealEstateListing'"
+)
 
-def json_ld_sql() -> str:
-    """The first JSON-LD object whose @type is exactly RealEstateListing (arrays and bad JSON skipped)."""
-    block = first(
-        "e.tag = 'script' AND " + attr("type") + " = 'application/ld+json' "
-        "AND json_object_keys(e.raw) IS NOT NULL AND get_json_object(e.raw, '$[''@type'']') = 'RealEstateListing'"
-    )
-    return f"from_json({block}.raw, {Q.q(JSON_LD_SCHEMA)})"
+
+def with_json_ld(df: DataFrame) -> DataFrame:
+    """Adds `_ld`: the first JSON-LD object whose @type is exactly RealEstateListing."""
+    s = stage(df, {"_ld_raw": first(LD_BLOCK) + ".raw"})
+    return stage(s, {"_ld": f"from_json(_ld_raw, {Q.q(JSON_LD_SCHEMA)})"})
 
 
 def iso_date_sql(x: str) -> str:
@@ -416,7 +520,7 @@ def iso_date_sql(x: str) -> str:
 
 def json_ld_fields(els_pages: DataFrame) -> DataFrame:
     """Description, posting date, offer price and currency, raw region and locality of site B pages."""
-    ld = els_pages.select("page_id", F.expr(json_ld_sql()).alias("_ld")).filter(F.col("_ld").isNotNull())
+    ld = with_json_ld(els_pages).filter(F.col("_ld").isNotNull())
     return ld.select(
         "page_id",
         F.expr("nullif(_ld.description, '')").alias("description"),
@@ -428,20 +532,31 @@ def json_ld_fields(els_pages: DataFrame) -> DataFrame:
     )
 
 
-def fact_rows_sql() -> str:
-    """(label, value) of every div.flex row, last duplicate label winning."""
-    divs = "filter(els, d -> d.tag = 'div' AND exists(split(coalesce(try_element_at(d.attrs, 'class'), ''), '\\\\s+'), t -> t RLIKE '\\\\bflex\\\\b'))"
-    p = "try_element_at(filter(els, x -> x.pos > d.pos AND x.pos <= d.last AND x.tag = 'p'), 1)"
-    span = "try_element_at(filter(els, x -> x.pos > d.pos AND x.pos <= d.last AND x.tag = 'span'), 1)"
-    no_colon = strip(f"replace({p}.text_sp, ':', '')")
+FLEX_DIV = "d.tag = 'div' AND exists(split(coalesce(try_element_at(d.attrs, 'class'), ''), '\\\\s+'), t -> t RLIKE '\\\\bflex\\\\b')"
+
+
+def with_facts(df: DataFrame) -> DataFrame:
+    """Adds `_facts`: (label, value) of every div.flex row, the last duplicate label winning."""
+    p = "try_element_at(filter(els, x -> x.pos > d.pos AND x.pos <= d.last AND x.tag = 'p'), 1).text_sp"
+    span = "try_element_at(filter(els, x -> x.pos > d.pos AND x.pos <= d.last AND x.tag = 'span'), 1).text_sp"
+    s1 = stage(df, {"_fact_raw": f"transform(filter(els, d -> {FLEX_DIV}), d -> named_struct('p', {p}, 'v', {span}))"})
+    no_colon = strip("replace(r.p, ':', '')")
     label = strip(f"regexp_replace({no_colon}, {Q.q('(?U)\\s*\\(m²\\)\\s*')}, '')")
-    rows = f"filter(transform({divs}, d -> named_struct('label', {label}, 'value', {span}.text_sp)), r -> r.label IS NOT NULL AND r.label != '' AND r.value IS NOT NULL AND r.value != '')"
-    return f"filter({rows}, (x, i) -> NOT exists(slice({rows}, i + 2, size({rows}) + 1), y -> y.label = x.label))"
+    s2 = stage(
+        s1,
+        {
+            "_fact_all": (
+                f"filter(transform(_fact_raw, r -> named_struct('label', {label}, 'value', r.v)), "
+                "r -> r.label IS NOT NULL AND r.label != '' AND r.value IS NOT NULL AND r.value != '')"
+            )
+        },
+    )
+    return stage(s2, {"_facts": last_per_key_sql("_fact_all", "label")})
 
 
 def fact_rows(els_pages: DataFrame) -> DataFrame:
     """One row per (page, fact label) of site B pages."""
-    return els_pages.select("page_id", F.explode(F.expr(fact_rows_sql())).alias("r")).select(
+    return with_facts(els_pages).select("page_id", F.explode("_facts").alias("r")).select(
         "page_id", F.col("r.label").alias("label"), F.col("r.value").alias("value")
     )
 
@@ -449,52 +564,58 @@ def fact_rows(els_pages: DataFrame) -> DataFrame:
 FACT_FIELDS = ["total_area_m2", "total_floors", "floor", "rooms", "renovation", "building_type"]
 
 
-def fact_attribute_exprs(facts: str) -> dict[str, str]:
-    out = {}
+def with_fact_attributes(df: DataFrame, prefix: str = "_fa_") -> DataFrame:
+    raw = {}
     for field in FACT_FIELDS:
         label = _labels_for(field, V.SITE_B_LABELS)[0]
-        v = f"try_element_at(filter({facts}, r -> r.label = {Q.q(label)}), 1).value"
-        sv = strip(v)
+        raw[f"{prefix}raw_{field}"] = strip(f"try_element_at(filter(_facts, r -> r.label = {Q.q(label)}), 1).value")
+    s = stage(df, raw)
+    typed = {}
+    for field in FACT_FIELDS:
+        v = f"{prefix}raw_{field}"
         if field == "total_area_m2":
-            e = site_b_number(sv)
+            e = site_b_number(v)
         elif field in ("total_floors", "floor", "rooms"):
-            e = first_int(sv)
+            e = first_int(v)
         else:
-            e = f"coalesce({Q.map_get(f'lower({sv})', V.SITE_B_TRANSLATIONS[field])}, {sv})"
-        out[field] = f"CASE WHEN {v} IS NOT NULL THEN {e} END"
-    return out
+            e = f"coalesce({Q.map_get(f'lower({v})', V.SITE_B_TRANSLATIONS[field])}, {v})"
+        typed[f"{prefix}{field}"] = f"CAST(CASE WHEN {v} IS NOT NULL THEN {e} END AS {S.LOG_SCHEMA[field].dataType.simpleString()})"
+    return stage(s, typed)
 
 
 def fact_attributes(els_pages: DataFrame) -> DataFrame:
     """Typed site B facts per page, with the apartment flag (area and floor both present)."""
-    f = els_pages.select("page_id", F.expr(fact_rows_sql()).alias("_facts"))
-    exprs = fact_attribute_exprs("_facts")
-    typed = f.select("page_id", *[F.expr(e).cast(S.LOG_SCHEMA[k].dataType).alias(k) for k, e in exprs.items()])
+    f = with_fact_attributes(with_facts(els_pages))
+    typed = f.select("page_id", *[F.col(f"_fa_{k}").alias(k) for k in FACT_FIELDS])
     return typed.withColumn("apartment", F.col("total_area_m2").isNotNull() & F.col("floor").isNotNull())
 
 
-def site_b_list_sql(heading: str, rule_list) -> str:
-    """Items of the nearest of 4 ancestors of the heading text node holding more than it."""
-    node = first(f"e.tag = '#text' AND e.text = {Q.q(heading)}")
-    levels = []
-    cur = f"{node}.parent"
-    for _ in range(4):
-        levels.append(node_at(cur))
-        cur = f"{node_at(cur)}.parent"
-    conds = [f"instr({lv}.text_sp, {Q.q(heading)}) > 0 AND char_length({lv}.text_sp) > {len(heading)}" for lv in levels]
-    pick = "CASE " + " ".join(f"WHEN {c} THEN {lv}.text_sp" for c, lv in zip(conds, levels)) + " END"
-    raw = f"overlay({pick} PLACING '' FROM instr({pick}, {Q.q(heading)}) FOR {len(heading)})"
+def with_site_b_list(df: DataFrame, name: str, heading: str, rule_list) -> DataFrame:
+    """Items of the nearest of 4 ancestors of the heading text node that holds more than it."""
+    s1 = stage(df, {f"_{name}_h": first(f"e.tag = '#text' AND e.text = {Q.q(heading)}") + ".parent"})
+    levels = {}
+    prev = f"_{name}_h"
+    for k in range(4):
+        levels[f"_{name}_l{k}"] = f"CASE WHEN {prev} >= 0 THEN {node_at(prev)} END"
+        prev = f"_{name}_l{k}.parent"
+    s2 = s1
+    for n, e in levels.items():
+        s2 = stage(s2, {n: e})
+    conds = [
+        (f"_{name}_l{k}.text_sp", f"instr(_{name}_l{k}.text_sp, {Q.q(heading)}) > 0 AND char_length(_{name}_l{k}.text_sp) > {len(heading)}")
+        for k in range(4)
+    ]
+    pick = "CASE " + " ".join(f"WHEN {c} THEN {t}" for t, c in conds) + " END"
+    s3 = stage(s2, {f"_{name}_text": pick})
+    t = f"_{name}_text"
+    raw = f"overlay({t} PLACING '' FROM instr({t}, {Q.q(heading)}) FOR {len(heading)})"
     items = f"filter(transform(split({raw}, ','), t -> regexp_replace(t, '^[ ,]+|[ ,]+$', '')), t -> t != '')"
-    tags = rule_tags_sql(items, rule_list)
-    return f"CASE WHEN {node} IS NOT NULL AND size({tags}) > 0 THEN array_join({tags}, ', ') END"
+    s4 = stage(s3, {f"_{name}_tags": rule_tags_sql(items, rule_list)})
+    tags = f"_{name}_tags"
+    return stage(s4, {f"_{name}": f"CASE WHEN {t} IS NOT NULL AND size({tags}) > 0 THEN array_join({tags}, ', ') END"})
 
 
-def site_b_price_sql() -> tuple[str, str]:
-    pat = "(?iU)[\\d\\s]+(?:sh\\.b|so'm|сум|USD|UZS)"
-    el = first(f"{tag_in(['h1', 'h2', 'h3', 'p', 'span', 'div'])} AND char_length(e.text_sp) < 80 AND e.text_sp RLIKE {Q.q(pat)}")
-    low = f"lower({el}.text_sp)"
-    cur = f"CASE WHEN {el} IS NULL THEN NULL WHEN instr({low}, 'so''m') > 0 OR instr({low}, 'сум') > 0 THEN 'UZS' ELSE 'USD' END"
-    return f"CASE WHEN {el} IS NOT NULL THEN {site_b_number(f'{el}.text_sp')} END", cur
+SITE_B_PRICE = "(?iU)[\\d\\s]+(?:sh\\.b|so'm|сум|USD|UZS)"
 
 
 def site_b_place_sql(x: str, mapping: dict) -> str:
@@ -504,30 +625,38 @@ def site_b_place_sql(x: str, mapping: dict) -> str:
 
 def extract_site_b(els_pages: DataFrame, apartments_only: bool = True) -> DataFrame:
     """Whole site B records: JSON-LD, fact rows, tag lists, visible price, meta description."""
-    base = els_pages.select(
-        "*", F.expr(json_ld_sql()).alias("_ld"), F.expr(fact_rows_sql()).alias("_facts"), F.to_date("fetched_at").alias("_as_of")
+    df = els_pages.withColumn("_as_of", F.to_date("fetched_at"))
+    df = with_fact_attributes(with_facts(with_json_ld(df)))
+    df = with_site_b_list(df, "amen", V.SITE_B_AMENITY_HEADING, V.SITE_B_AMENITY_RULES)
+    df = with_site_b_list(df, "near", V.SITE_B_NEARBY_HEADING, V.SITE_B_NEARBY_RULES)
+    price_cond = f"{tag_in(['h1', 'h2', 'h3', 'p', 'span', 'div'])} AND char_length(e.text_sp) < 80 AND e.text_sp RLIKE {Q.q(SITE_B_PRICE)}"
+    df = stage(
+        df,
+        {
+            "_bprice_text": first(price_cond) + ".text_sp",
+            "_meta_desc": attr("content", first(f"e.tag = 'meta' AND {attr('name')} = 'description'")),
+            "_ld_price": site_b_number("_ld.offers.price"),
+        },
     )
-    facts = fact_attribute_exprs("_facts")
-    price_v, cur_v = site_b_price_sql()
-    ld_price = site_b_number("_ld.offers.price")
-    has_offer = "_ld.offers IS NOT NULL"
-    meta = first(f"e.tag = 'meta' AND {attr('name')} = 'description'")
+    low = "lower(_bprice_text)"
+    page_cur = f"CASE WHEN _bprice_text IS NULL THEN NULL WHEN instr({low}, 'so''m') > 0 OR instr({low}, 'сум') > 0 THEN 'UZS' ELSE 'USD' END"
+    offer = "_ld.offers IS NOT NULL AND _ld_price IS NOT NULL"
     cols = {
         "listing_id": site_b_url_id(F.col("url")),
         "source": F.lit(SITE_B),
-        **{f: F.expr(e) for f, e in facts.items()},
+        **{f: F.col(f"_fa_{f}") for f in FACT_FIELDS},
         "region": F.expr(site_b_place_sql("_ld.address.addressRegion", V.SITE_B_REGIONS)),
         "district": F.expr(site_b_place_sql("_ld.address.addressLocality", V.SITE_B_DISTRICTS)),
-        "amenities": F.expr(site_b_list_sql(V.SITE_B_AMENITY_HEADING, V.SITE_B_AMENITY_RULES)),
-        "nearby": F.expr(site_b_list_sql(V.SITE_B_NEARBY_HEADING, V.SITE_B_NEARBY_RULES)),
-        "price": F.expr(f"CASE WHEN {has_offer} AND {ld_price} IS NOT NULL THEN {ld_price} ELSE {price_v} END"),
-        "currency": F.expr(f"CASE WHEN {has_offer} AND {ld_price} IS NOT NULL THEN coalesce(_ld.offers.priceCurrency, {cur_v}) ELSE {cur_v} END"),
+        "amenities": F.col("_amen"),
+        "nearby": F.col("_near"),
+        "price": F.expr(f"CASE WHEN {offer} THEN _ld_price ELSE {site_b_number('_bprice_text')} END"),
+        "currency": F.expr(f"CASE WHEN {offer} THEN coalesce(_ld.offers.priceCurrency, {page_cur}) ELSE {page_cur} END"),
         "published_date": F.expr(iso_date_sql("_ld.datePosted")),
-        "description": F.expr(f"coalesce(nullif(_ld.description, ''), {attr('content', meta)})"),
+        "description": F.expr("coalesce(nullif(_ld.description, ''), _meta_desc)"),
         "date_scraped": F.date_format("_as_of", "yyyy-MM-dd"),
         "url": F.col("url"),
     }
-    out = base.select(
+    out = df.select(
         "page_id", *[(cols[c] if c in cols else F.lit(None)).cast(S.LOG_SCHEMA[c].dataType).alias(c) for c in S.RAW_COLUMNS]
     )
     if apartments_only:

@@ -66,8 +66,7 @@ def classified_rows(priced: DataFrame) -> DataFrame:
 
 def pre_area_rows(log: DataFrame, rate: float = C.USD_RATE, drop_exact: bool = False) -> DataFrame:
     """The rows the full cleaning job holds just before its area filter."""
-    df = classified_rows(priced_rows(log, rate, drop_exact))
-    df = C.dedupe_by_id(C.drop_price_outliers(df))
+    df = C.dedupe_within_cap(classified_rows(priced_rows(log, rate, drop_exact)))
     df = C.clean_district(C.clean_housing_type(df))
     return C.filter_rooms(C.drop_sparse_columns(df))
 

@@ -78,7 +78,12 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dims(spark: SparkSession, data_dir: str, view: DataFrame) -> tuple[DataFrame, DataFrame]:
     loc = W.location_dim_load(view, read_location_dim(spark, table_path(data_dir, "location_dim_current")))
     prop = W.property_dim_load(view, read_property_dim(spark, table_path(data_dir, "property_dim_current")))
-    return loc, prop
+    return loc.checkpoint(eager=True), prop.checkpoint(eager=True)
+
+
+def _view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse view, checkpointed once: the star loads read it several times."""
+    return C.warehouse_view(_clean(spark, data_dir)).checkpoint(eager=True)
 
 
 def location_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +97,7 @@ def property_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = C.warehouse_view(_clean(spark, data_dir))
+    view = _view(spark, data_dir)
     loc, prop = _dims(spark, data_dir, view)
     return W.listing_fact(view, prop, loc)
 
@@ -102,9 +107,9 @@ def listing_attributes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = C.warehouse_view(_clean(spark, data_dir))
+    view = _view(spark, data_dir)
     loc, prop = _dims(spark, data_dir, view)
-    fact = W.listing_fact(view, prop, loc)
+    fact = W.listing_fact(view, prop, loc).checkpoint(eager=True)
     return W.constraint_violations(loc, prop, fact, W.listing_attributes(view))
 
 

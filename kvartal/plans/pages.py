@@ -18,13 +18,20 @@ from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir
 
 
 def parsed_pages(pages: DataFrame, source: str | None = None, kind: str | None = None) -> DataFrame:
-    """Distinct pages of one source and kind with their node arrays."""
+    """Distinct pages of one source and kind with their node arrays.
+
+    Parsing is CPU-bound and pages are small, so a scan of a few files would
+    land in few partitions; pages are hash-spread over the cluster's default
+    parallelism first (a fixed count, which adaptive execution keeps), and the
+    replay dedup then runs inside that partitioning without another shuffle.
+    """
     p = pages
     if source is not None:
         p = p.filter(F.col("source") == source)
     if kind is not None:
         p = p.filter(F.col("kind") == kind)
-    return page_elements(distinct_pages(p))
+    spread = p.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
+    return page_elements(distinct_pages(spread))
 
 
 def _detail(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -213,7 +220,9 @@ def new_page_records(pages: DataFrame, store: DataFrame) -> DataFrame:
 
 def ingest_batch(pages: DataFrame, store: DataFrame) -> DataFrame:
     """The rows to append for a batch of pages: new records with ingest_seq above the store's."""
-    records = new_page_records(pages, store)
+    # The batch is checkpointed (to spark.checkpoint.dir) so that numbering,
+    # which reads it twice, does not parse and extract the pages twice.
+    records = new_page_records(pages, store).checkpoint(eager=True)
     top = store.agg(F.coalesce(F.max("ingest_seq"), F.lit(-1))).scalar()
     return consecutive_ids(records, "page_id", top).select(*S.LOG_COLUMNS)
 
