@@ -52,13 +52,13 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq", ke
 
 
 def drop_exact_duplicates(df: DataFrame, ignore: Sequence[str] = ("ingest_seq",)) -> DataFrame:
-    """CL1: one row per identical record (nulls equal), the earliest by ingest_seq."""
+    """One row per identical record (nulls equal), the earliest by ingest_seq."""
     keys = [c for c in df.columns if c not in ignore]
     return keep_first(df, keys)
 
 
 def drop_missing_price(df: DataFrame) -> DataFrame:
-    """CL2: drop rows without a price."""
+    """Drop rows without a price."""
     return df.filter(F.col("price").isNotNull())
 
 
@@ -69,14 +69,14 @@ def price_usd_expr(rate: float = USD_RATE) -> Column:
 
 
 def price_in_usd(df: DataFrame, rate: float = USD_RATE) -> DataFrame:
-    """CL3: UZS prices divided by the rate to one decimal; any other currency copied."""
+    """UZS prices divided by the rate to one decimal; any other currency copied."""
     return df.withColumn("price_usd", price_usd_expr(rate))
 
 
 def intent_score_exprs(
     rent_words: Sequence[str] = V.RENT_WORDS, sale_words: Sequence[str] = V.SALE_WORDS
 ) -> tuple[Column, Column]:
-    """CL4: 3 per keyword in the description plus 1 per keyword in the URL."""
+    """3 per keyword in the description plus 1 per keyword in the URL."""
     desc = "lower(coalesce(description, ''))"
     url = "lower(coalesce(url, ''))"
     rent = f"({Q.count_contains(desc, rent_words)} * 3 + {Q.count_contains(url, rent_words)})"
@@ -95,7 +95,7 @@ def listing_type_expr(
     rent_max: float = RENT_MAX_PRICE,
     sale_min: float = SALE_MIN_PRICE,
 ) -> Column:
-    """CL5: 'Sale' from sale_min up, or from rent_max up when sale words win; else 'Rent'."""
+    """'Sale' from sale_min up, or from rent_max up when sale words win; else 'Rent'."""
     p = F.col("price_usd")
     is_sale = (p >= F.lit(sale_min)) | ((p >= F.lit(rent_max)) & (sale_score > rent_score))
     return F.when(is_sale, F.lit("Sale")).otherwise(F.lit("Rent"))
@@ -107,7 +107,7 @@ def classify_listing_type(df: DataFrame) -> DataFrame:
 
 
 def price_per_sqm(df: DataFrame) -> DataFrame:
-    """CL6: price_usd per m2 to 2 decimals, for sales with a positive area."""
+    """Price_usd per m2 to 2 decimals, for sales with a positive area."""
     ok = (F.col("listing_type") == "Sale") & (F.col("total_area_m2") > 0)
     return df.withColumn(
         "price_per_sqr", F.when(ok, round_half_even(F.col("price_usd") / F.col("total_area_m2"), 2))
@@ -121,22 +121,22 @@ def within_price_cap(cap: float = MAX_PRICE_PER_SQR) -> Column:
 
 
 def drop_price_outliers(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFrame:
-    """CL7: drop sales above the per-m2 cap; rows without a value survive."""
+    """Drop sales above the per-m2 cap; rows without a value survive."""
     return df.filter(within_price_cap(cap))
 
 
 def dedupe_within_cap(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFrame:
-    """CL7 then CL8 in one aggregate: the earliest row per listing_id among rows within the cap."""
+    """Price cap and keep-first in one aggregate: the earliest row per listing_id among rows within the cap."""
     return keep_first(df, ["listing_id"], keep=within_price_cap(cap))
 
 
 def dedupe_by_id(df: DataFrame) -> DataFrame:
-    """CL8: earliest row per listing_id; null ids share one group."""
+    """Earliest row per listing_id; null ids share one group."""
     return keep_first(df, ["listing_id"])
 
 
 def clean_housing_type_sql(x: str) -> str:
-    """CL9: case-sensitive whitelist; anything else becomes null."""
+    """Case-sensitive whitelist; anything else becomes null."""
     return Q.map_get(x, V.HOUSING_TYPES)
 
 
@@ -176,7 +176,7 @@ def transliterate_sql(x: str, mapping: dict[str, str]) -> str:
 
 
 def clean_district_sql(x: str) -> str:
-    """CL10: overrides, generic words removed, Cyrillic transliterated, title case."""
+    """Overrides, generic words removed, Cyrillic transliterated, title case."""
     value = Q.strip_ws(x)
     key = f"lower({value})"
     stem = key
@@ -198,12 +198,12 @@ def clean_district(df: DataFrame) -> DataFrame:
 
 
 def drop_sparse_columns(df: DataFrame) -> DataFrame:
-    """CL11: the two mostly-empty area columns."""
+    """The two mostly-empty area columns."""
     return df.drop("living_area_m2", "kitchen_area_m2")
 
 
 def filter_rooms(df: DataFrame, below: int = ROOMS_BELOW) -> DataFrame:
-    """CL12: keep fewer than `below` rooms; null rooms are dropped, 0 is kept."""
+    """Keep fewer than `below` rooms; null rooms are dropped, 0 is kept."""
     return df.filter(F.col("rooms") < below)
 
 
@@ -226,7 +226,7 @@ def area_bounds(df: DataFrame, k: float = AREA_K, minimum: float = AREA_MIN) ->
 def filter_area(
     df: DataFrame, k: float = AREA_K, minimum: float = AREA_MIN, maximum: float = AREA_MAX
 ) -> DataFrame:
-    """CL13: drop null areas, then keep max(q1 - k*IQR, minimum) <= area <= maximum.
+    """Drop null areas, then keep max(q1 - k*IQR, minimum) <= area <= maximum.
 
     The lower bound is a scalar subquery over the same rows, evaluated once.
     """
@@ -236,7 +236,7 @@ def filter_area(
 
 
 def filter_floors(df: DataFrame, below: int = FLOORS_BELOW) -> DataFrame:
-    """CL14: floor and total_floors both under `below`; nulls dropped."""
+    """Floor and total_floors both under `below`; nulls dropped."""
     return df.filter((F.col("floor") < below) & (F.col("total_floors") < below))
 
 
@@ -259,12 +259,12 @@ def clean_category_expr(column: str, x: str | None = None) -> Column:
 
 
 def clean_categories(df: DataFrame) -> DataFrame:
-    """CL15, CL16, CL18, CL19: building type, layout, bathroom and renovation classes."""
+    """Building type, layout, bathroom and renovation classes."""
     return df.withColumns({c: clean_category_expr(c) for c in ["building_type", "layout", "bathroom", "renovation"]})
 
 
 def building_age(df: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
-    """CL17: age in years, null for years before 1900 or after the as-of year."""
+    """Age in years, null for years before 1900 or after the as-of year."""
     y = F.col("build_year").cast("int")
     ok = (y >= OLDEST_YEAR) & (y <= as_of_year)
     return df.withColumns({"build_year": y, "age": F.when(ok, F.lit(as_of_year) - y)})
@@ -277,12 +277,12 @@ def metro_mention_expr() -> Column:
 
 
 def metro_mention(df: DataFrame) -> DataFrame:
-    """CL20: 1 when description or URL mentions the metro, in any case."""
+    """1 when description or URL mentions the metro, in any case."""
     return df.withColumn("near_metro_mentioned", metro_mention_expr())
 
 
 def tag_items_sql(x: str, allowed: Sequence[str] | None = None) -> str:
-    """CL21: comma-split, trimmed items with metro spellings aliased; null gives []."""
+    """Comma-split, trimmed items with metro spellings aliased; null gives []."""
     items = f"transform(split({x}, ','), t -> {Q.strip_ws('t')})"
     items = f"transform({items}, t -> coalesce({Q.map_get('lower(t)', V.METRO_ALIASES)}, t))"
     if allowed is not None:
@@ -291,7 +291,7 @@ def tag_items_sql(x: str, allowed: Sequence[str] | None = None) -> str:
 
 
 def multi_hot_exprs(items: str, prefix: str, tags: Sequence[str]) -> dict[str, Column]:
-    """CL22: one 0/1 column per tag, named prefix_lower_snake, from an item-array column."""
+    """One 0/1 column per tag, named prefix_lower_snake, from an item-array column."""
     return {S.flag_name(prefix, t): F.expr(f"CAST(array_contains({items}, {Q.q(t)}) AS INT)") for t in tags}
 
 
@@ -310,10 +310,10 @@ def tag_flags(df: DataFrame) -> DataFrame:
 
 
 def analysis_view(df: DataFrame) -> DataFrame:
-    """CL23: the 51-column analysis projection."""
+    """The 51-column analysis projection."""
     return df.select(*S.ANALYSIS_COLUMNS)
 
 
 def warehouse_view(df: DataFrame) -> DataFrame:
-    """CL24: the 50-column warehouse projection, with description, without price."""
+    """The 50-column warehouse projection, with description, without price."""
     return df.select(*S.WAREHOUSE_COLUMNS)

@@ -32,7 +32,7 @@ def _top_rank(order_cols) -> Window:
 
 
 def region_volume_price(sales: DataFrame, k: int = 10) -> DataFrame:
-    """AN2: regions with most sale listings, with their median sale price in USD."""
+    """Regions with most sale listings, with their median sale price in USD."""
     g = (
         sales.filter(F.col("region").isNotNull())
         .groupBy("region")
@@ -45,7 +45,7 @@ def region_volume_price(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def district_extremes(sales: DataFrame, k: int = 5, dear_min: int = 20, cheap_min: int = 30) -> DataFrame:
-    """AN3: dearest districts (n > 20) and cheapest (n > 30) by median price per m2."""
+    """Dearest districts (n > 20) and cheapest (n > 30) by median price per m2."""
     g = (
         sales.filter(F.col("district").isNotNull())
         .groupBy("district")
@@ -66,7 +66,7 @@ def district_extremes(sales: DataFrame, k: int = 5, dear_min: int = 20, cheap_mi
 
 
 def region_price_per_sqm(sales: DataFrame) -> DataFrame:
-    """AN4: median price per m2 per region, flagged at or above the median of medians."""
+    """Median price per m2 per region, flagged at or above the median of medians."""
     g = (
         sales.filter(F.col("region").isNotNull())
         .groupBy("region")
@@ -82,7 +82,7 @@ def region_price_per_sqm(sales: DataFrame) -> DataFrame:
 
 
 def sale_rent_mix(clean: DataFrame) -> DataFrame:
-    """AN5: per region, sale share to 2 decimals; null shares for a region with no sales."""
+    """Per region, sale share to 2 decimals; null shares for a region with no sales."""
     g = (
         clean.filter(F.col("region").isNotNull())
         .groupBy("region")
@@ -102,7 +102,7 @@ def sale_rent_mix(clean: DataFrame) -> DataFrame:
 
 
 def price_distribution(sales: DataFrame, bins: int = 50) -> DataFrame:
-    """AN6: mean, median and an equal-width histogram of sale prices."""
+    """Mean, median and an equal-width histogram of sale prices."""
     h = histogram(
         sales,
         "price_usd",
@@ -113,12 +113,12 @@ def price_distribution(sales: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def price_by_rooms(sales: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """AN7: box statistics of sale price for 1, 2 and 3 rooms."""
+    """Box statistics of sale price for 1, 2 and 3 rooms."""
     return box_stats(sales.filter(F.col("rooms").isin(list(rooms))), ["rooms"], "price_usd")
 
 
 def negotiable_prices(sales: DataFrame, bins: int = 50) -> DataFrame:
-    """AN8: median and histogram of price, negotiable vs fixed, each on its own range."""
+    """Median and histogram of price, negotiable vs fixed, each on its own range."""
     rows = sales.filter(F.col("negotiable").isNotNull())
     h = histogram(
         rows, "price_usd", bins, groups=["negotiable"], extra_aggs=[F.percentile(F.col("_v"), F.lit(0.5)).alias("median")]
@@ -127,7 +127,7 @@ def negotiable_prices(sales: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def metro_premium(clean: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """AN9: median price by rooms and metro mention, for sales and rents."""
+    """Median price by rooms and metro mention, for sales and rents."""
     rows = clean.filter(
         F.col("listing_type").isin("Sale", "Rent")
         & F.col("rooms").isin(list(rooms))
@@ -149,14 +149,14 @@ def _floor_rows(sales: DataFrame, top: int = 16) -> DataFrame:
 
 
 def price_by_floor(sales: DataFrame) -> DataFrame:
-    """AN10: median price per m2 for floors 1 to 16 (total floors known)."""
+    """Median price per m2 for floors 1 to 16 (total floors known)."""
     return _floor_rows(sales).groupBy("floor").agg(
         F.count(F.lit(1)).alias("n"), _median("price_per_sqr").alias("median_price_per_sqr")
     )
 
 
 def price_by_floor_position(sales: DataFrame) -> DataFrame:
-    """AN11: median price per m2 on the first, top and middle floors."""
+    """Median price per m2 on the first, top and middle floors."""
     pos = (
         F.when(F.col("floor") == 1, "first")
         .when(F.col("floor") == F.col("total_floors"), "last")
@@ -171,7 +171,7 @@ def price_by_floor_position(sales: DataFrame) -> DataFrame:
 
 
 def popular_sizes(sales: DataFrame, k: int = 10) -> DataFrame:
-    """AN12: most frequent (rooms, area rounded half-to-even) pairs; rank 1 is the mode."""
+    """Most frequent (rooms, area rounded half-to-even) pairs; rank 1 is the mode."""
     g = (
         sales.filter(F.col("rooms").isNotNull() & F.col("total_area_m2").isNotNull())
         .withColumn("area_int", F.rint("total_area_m2").cast("int"))
@@ -191,17 +191,17 @@ def popular_sizes(sales: DataFrame, k: int = 10) -> DataFrame:
 
 
 def price_by_building_type(sales: DataFrame) -> DataFrame:
-    """AN13: median and box statistics of price per building type."""
+    """Median and box statistics of price per building type."""
     return box_stats(sales.filter(F.col("building_type").isNotNull()), ["building_type"], "price_usd")
 
 
 def price_per_sqm_by_renovation(sales: DataFrame) -> DataFrame:
-    """AN14: median and box statistics of price per m2 per renovation class."""
+    """Median and box statistics of price per m2 per renovation class."""
     return box_stats(sales.filter(F.col("renovation").isNotNull()), ["renovation"], "price_per_sqr")
 
 
 def age_mix(clean: DataFrame, new_from: int = 1, new_to: int = 10, middle_to: int = 30) -> DataFrame:
-    """AN15: share of new, middle-aged and old buildings (age 0 counts as old)."""
+    """Share of new, middle-aged and old buildings (age 0 counts as old)."""
     a = F.col("age")
     cat = (
         F.when(a.between(new_from, new_to), "new")
@@ -215,7 +215,7 @@ def age_mix(clean: DataFrame, new_from: int = 1, new_to: int = 10, middle_to: in
 
 
 def ceiling_price_trend(sales: DataFrame, points: int = 100) -> DataFrame:
-    """AN16: least-squares line of price on ceiling height at `points` even steps."""
+    """Least-squares line of price on ceiling height at `points` even steps."""
     pairs = sales.filter(F.col("ceiling_height").isNotNull() & F.col("price_usd").isNotNull())
     fit = pairs.agg(
         F.regr_slope("price_usd", "ceiling_height").alias("slope"),
@@ -242,7 +242,7 @@ def _flag_sums(df: DataFrame, flags: Sequence[str], value_name: str) -> DataFram
 
 
 def amenity_prevalence(sales: DataFrame, region: str = DEFAULT_REGION) -> DataFrame:
-    """AN17: sales per amenity in one region, flagged at or above the mean of the nine."""
+    """Sales per amenity in one region, flagged at or above the mean of the nine."""
     sums = _flag_sums(sales.filter(F.col("region") == region), S.AMENITY_FLAGS, "listings")
     mean = sums.agg(F.avg("listings")).scalar()
     return sums.select(
@@ -251,7 +251,7 @@ def amenity_prevalence(sales: DataFrame, region: str = DEFAULT_REGION) -> DataFr
 
 
 def price_by_furnished(sales: DataFrame) -> DataFrame:
-    """AN18: count, median and box statistics of price, furnished vs not."""
+    """Count, median and box statistics of price, furnished vs not."""
     rows = sales.filter(F.col("furnished").isNotNull())
     counts = rows.groupBy("furnished").agg(F.count(F.lit(1)).alias("listings"))
     box = box_stats(rows, ["furnished"], "price_usd")
@@ -275,7 +275,7 @@ def amenity_count_expr():
 
 
 def price_by_amenity_count(sales: DataFrame) -> DataFrame:
-    """AN19: by number of amenities, medians for all counts, box stats above zero."""
+    """By number of amenities, medians for all counts, box stats above zero."""
     rows = sales.withColumn("amenity_count", amenity_count_expr().cast("int"))
     box = box_stats(rows, ["amenity_count"], "price_usd")
     zero = F.col("amenity_count") == 0
@@ -289,7 +289,7 @@ def price_by_amenity_count(sales: DataFrame) -> DataFrame:
 
 
 def seller_mix(sales: DataFrame) -> DataFrame:
-    """AN20: share of each seller type (1 decimal) with box statistics of price."""
+    """Share of each seller type (1 decimal) with box statistics of price."""
     rows = sales.filter(F.col("seller_type").isNotNull())
     total = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("seller_type").agg(F.count(F.lit(1)).alias("listings"))
@@ -308,7 +308,7 @@ def seller_mix(sales: DataFrame) -> DataFrame:
 
 
 def commission_by_district(sales: DataFrame, region: str = DEFAULT_REGION, k: int = 15) -> DataFrame:
-    """AN21: per district of a region, commission count and rate; top k by count marked."""
+    """Per district of a region, commission count and rate; top k by count marked."""
     g = (
         sales.filter((F.col("region") == region) & F.col("district").isNotNull())
         .groupBy("district")

@@ -96,12 +96,12 @@ def warehouse_table(log: DataFrame, as_of_year: int = C.AS_OF_YEAR) -> DataFrame
 
 
 def sales(clean: DataFrame) -> DataFrame:
-    """AN1: the sale segment."""
+    """The sale segment."""
     return clean.filter(F.col("listing_type") == "Sale")
 
 
 def rents(clean: DataFrame) -> DataFrame:
-    """AN1: the rent segment."""
+    """The rent segment."""
     return clean.filter(F.col("listing_type") == "Rent")
 
 
@@ -119,45 +119,45 @@ STAGES = [
 def stage_audit(log: DataFrame, rate: float = C.USD_RATE) -> DataFrame:
     """Rows before, removed and after each row-removing step of `clean_listings`.
 
-    Every row is tagged with the step that removes it (8 for survivors) in one
-    plan, then a single aggregate counts the tags, so the audit costs a few
-    shuffles rather than one pass per step.
+    Steps 1-3 are tagged in one projection (exact copies found by a map-side
+    combined min per record), and that narrow table of tags is written once;
+    steps 4-7 then work on it alone. A single aggregate counts the tags.
     """
-    step1 = C.drop_exact_duplicates(log).select("ingest_seq").withColumn("_kept1", F.lit(True))
+    from kvartal.plans.storage import materialize
+
+    firsts = log.groupBy(*S.RECORD_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq")).select(
+        "ingest_seq", F.lit(True).alias("_kept1")
+    )
     rent, sale = C.intent_score_exprs()
-    tagged = log.join(step1, "ingest_seq", "left").withColumn("_kept1", F.coalesce("_kept1", F.lit(False)))
-    tagged = C.price_in_usd(tagged, rate).withColumn("listing_type", C.listing_type_expr(rent, sale))
-    tagged = C.price_per_sqm(tagged)
-    cap = (F.col("listing_type") == "Sale") & (F.col("price_per_sqr") > F.lit(float(C.MAX_PRICE_PER_SQR)))
-    tagged = tagged.withColumn(
-        "_step",
-        F.when(~F.col("_kept1"), 1)
+    priced = C.price_in_usd(log.join(firsts, "ingest_seq", "left"), rate)
+    typed = priced.withColumn("listing_type", C.listing_type_expr(rent, sale))
+    typed = C.price_per_sqm(typed)
+    step = (
+        F.when(F.col("_kept1").isNull(), 1)
         .when(F.col("price").isNull(), 2)
-        .when(F.coalesce(cap, F.lit(False)), 3),
+        .when(~C.within_price_cap(), 3)
     )
-    live = tagged.filter(F.col("_step").isNull())
-    firsts = (
-        live.groupBy("listing_id")
-        .agg(F.min("ingest_seq").alias("ingest_seq"))
-        .select("ingest_seq")
-        .withColumn("_first", F.lit(True))
+    tags = materialize(
+        typed.select("ingest_seq", "listing_id", "rooms", "total_area_m2", "floor", "total_floors", step.alias("_step")),
+        "stage_audit",
     )
-    tagged = tagged.join(firsts, "ingest_seq", "left").withColumn(
+    live = tags.filter(F.col("_step").isNull())
+    firsts_by_id = live.groupBy("listing_id").agg(F.min("ingest_seq").alias("ingest_seq")).select(
+        "ingest_seq", F.lit(True).alias("_first")
+    )
+    tags = tags.join(firsts_by_id, "ingest_seq", "left").withColumn(
         "_step",
         F.coalesce(
             F.col("_step"),
             F.when(F.col("_first").isNull(), 4).when(~F.coalesce(F.col("rooms") < C.ROOMS_BELOW, F.lit(False)), 5),
         ),
     )
-    area_rows = tagged.filter(F.col("_step").isNull())
-    lower = C.area_bounds(area_rows).select("applied_lower").scalar()
+    lower = C.area_bounds(tags.filter(F.col("_step").isNull())).select("applied_lower").scalar()
     a = F.col("total_area_m2")
     in_area = F.coalesce(a.isNotNull() & (a >= lower) & (a <= F.lit(C.AREA_MAX)), F.lit(False))
     floors_ok = F.coalesce((F.col("floor") < C.FLOORS_BELOW) & (F.col("total_floors") < C.FLOORS_BELOW), F.lit(False))
-    tagged = tagged.withColumn(
-        "_step", F.coalesce(F.col("_step"), F.when(~in_area, 6).when(~floors_ok, 7).otherwise(8))
-    )
-    counts = tagged.groupBy("_step").agg(F.count(F.lit(1)).alias("n"))
+    tags = tags.withColumn("_step", F.coalesce(F.col("_step"), F.when(~in_area, 6).when(~floors_ok, 7).otherwise(8)))
+    counts = tags.groupBy("_step").agg(F.count(F.lit(1)).alias("n"))
     spine = log.sparkSession.createDataFrame(STAGES, "step int, step_name string")
     total = log.agg(F.count(F.lit(1))).scalar()
     removed = spine.join(counts, spine.step == counts._step, "left").select(

@@ -9,8 +9,6 @@ run folder beneath the session's `spark.checkpoint.dir`.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +19,7 @@ from kvartal.operators import profile as P
 from kvartal.operators import warehouse as W
 from kvartal.operators.ingest import known_ids
 from kvartal.plans import cleaning as PL
+from kvartal.plans.storage import materialize, work_dir
 from kvartal.sources.tables import (
     log_from_dir,
     read_location_dim,
@@ -29,14 +28,6 @@ from kvartal.sources.tables import (
 )
 
 
-def work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of `job` under the session's checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for jobs that write")
-    return f"{root.rstrip('/')}/kvartal/{job}/{uuid.uuid4().hex}"
-
-
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return PL.clean_listings(log_from_dir(spark, data_dir))
 
@@ -54,13 +45,20 @@ def basic_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The 51-column analysis table; with `output_dir`, both views are also written as CSV."""
-    clean = _clean(spark, data_dir)
-    if output_dir is not None:
-        from kvartal.sources.csv import export_csv
+    """The 51-column analysis table, with both views and the step audit written as CSV.
 
-        export_csv(C.analysis_view(clean), f"{output_dir}/analysis")
-        export_csv(C.warehouse_view(clean), f"{output_dir}/warehouse")
+    The cleaned table is written once, the analysis and warehouse views
+    are exported as headed CSV and the rows removed by each step are recorded
+    next to them (under `output_dir`, else a fresh run folder).
+    """
+    from kvartal.sources.csv import export_csv
+
+    out = output_dir or work_dir(spark, "clean_listings")
+    log = log_from_dir(spark, data_dir)
+    clean = materialize(PL.clean_listings(log), "clean_listings")
+    export_csv(C.analysis_view(clean), f"{out}/analysis")
+    export_csv(C.warehouse_view(clean), f"{out}/warehouse")
+    export_csv(PL.stage_audit(log), f"{out}/stage_audit")
     return C.analysis_view(clean)
 
 
@@ -78,12 +76,12 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dims(spark: SparkSession, data_dir: str, view: DataFrame) -> tuple[DataFrame, DataFrame]:
     loc = W.location_dim_load(view, read_location_dim(spark, table_path(data_dir, "location_dim_current")))
     prop = W.property_dim_load(view, read_property_dim(spark, table_path(data_dir, "property_dim_current")))
-    return loc.checkpoint(eager=True), prop.checkpoint(eager=True)
+    return materialize(loc, "location_dim"), materialize(prop, "property_dim")
 
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse view, checkpointed once: the star loads read it several times."""
-    return C.warehouse_view(_clean(spark, data_dir)).checkpoint(eager=True)
+    """The warehouse view, written once: the star loads read it several times."""
+    return materialize(C.warehouse_view(_clean(spark, data_dir)), "warehouse_view")
 
 
 def location_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +107,7 @@ def listing_attributes_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     view = _view(spark, data_dir)
     loc, prop = _dims(spark, data_dir, view)
-    fact = W.listing_fact(view, prop, loc).checkpoint(eager=True)
+    fact = materialize(W.listing_fact(view, prop, loc), "listing_fact")
     return W.constraint_violations(loc, prop, fact, W.listing_attributes(view))
 
 

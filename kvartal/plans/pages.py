@@ -14,6 +14,7 @@ from kvartal import schemas as S
 from kvartal.operators import extract as X
 from kvartal.operators.html import page_elements
 from kvartal.operators.ingest import SITE_A, SITE_B, known_ids, site_a_url_id, site_b_url_id, url_id
+from kvartal.plans.storage import materialize
 from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir
 
 
@@ -220,12 +221,32 @@ def new_page_records(pages: DataFrame, store: DataFrame) -> DataFrame:
 
 def ingest_batch(pages: DataFrame, store: DataFrame) -> DataFrame:
     """The rows to append for a batch of pages: new records with ingest_seq above the store's."""
-    # The batch is checkpointed (to spark.checkpoint.dir) so that numbering,
+    # The batch is written once under spark.checkpoint.dir so that numbering,
     # which reads it twice, does not parse and extract the pages twice.
-    records = new_page_records(pages, store).checkpoint(eager=True)
+    records = materialize(new_page_records(pages, store), "ingest_batch")
     top = store.agg(F.coalesce(F.max("ingest_seq"), F.lit(-1))).scalar()
     return consecutive_ids(records, "page_id", top).select(*S.LOG_COLUMNS)
 
 
 def ingest_crawl_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_batch(pages_from_dir(spark, data_dir), log_from_dir(spark, data_dir))
+
+
+def append_crawl_batch(spark: SparkSession, pages: DataFrame, store_path: str) -> int:
+    """Append a crawl batch's new listings to the Parquet store at `store_path`.
+
+    The store is read first; if it exists but cannot be read the error
+    propagates and nothing is written (it is never replaced). An empty batch
+    writes nothing, and re-running over the same pages appends nothing.
+    Returns the number of rows appended.
+    """
+    from kvartal.sources.csv import append_listings
+    from kvartal.sources.tables import read_listing_log
+    from kvartal.streaming.dedupe import path_exists
+
+    if path_exists(spark, store_path):
+        store = read_listing_log(spark, store_path)
+        store.limit(1).collect()
+    else:
+        store = spark.createDataFrame([], S.LOG_SCHEMA)
+    return append_listings(ingest_batch(pages, store), store_path)
