@@ -410,3 +410,13 @@ def district_price_per_sqm_approx(sales: DataFrame, accuracy: int = APPROX_ACCUR
     )
 
 
+
+
+def price_by_region_and_rooms(sales: DataFrame, rooms_max: int = 6) -> DataFrame:
+    """Median sale price per m2 for every (region, rooms) cell, rooms 1..rooms_max."""
+    rows = sales.filter(
+        F.col("region").isNotNull() & F.col("rooms").between(1, rooms_max) & F.col("price_per_sqr").isNotNull()
+    )
+    return rows.groupBy("region", "rooms").agg(
+        F.count(F.lit(1)).alias("n"), _median("price_per_sqr").alias("median_price_per_sqr")
+    )

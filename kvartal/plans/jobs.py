@@ -314,3 +314,13 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     path = export_csv(log_from_dir(spark, data_dir), f"{work_dir(spark, 'csv_round_trip')}/listing_log")
     return read_listings(spark, path)
+
+
+def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last scrape day, rows and scrape days of every stored listing."""
+    return L.listing_lifetime(log_from_dir(spark, data_dir))
+
+
+def price_by_region_and_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median sale price per m2 per region and room count."""
+    return M.price_by_region_and_rooms(_sales(spark, data_dir))
