@@ -10,6 +10,7 @@ front of it. Tests run both sides over the same tables and compare.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 USES_CLEAN = "-- uses: clean_listings"
@@ -22,8 +23,9 @@ SEGMENTS = (
 def _with_clean(body: str, cte: str) -> str:
     lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
     text = "\n".join(lines).strip()
-    if text[:5].upper() == "WITH ":
-        return f"WITH {cte.strip()},\n{SEGMENTS},\n{text[5:]}"
+    m = re.match(r"(?i)WITH\s", text)
+    if m:
+        return f"WITH {cte.strip()},\n{SEGMENTS},\n{text[m.end():]}"
     return f"WITH {cte.strip()},\n{SEGMENTS}\n{text}"
 
 
