@@ -33,12 +33,36 @@ def collapse_ws(x: str) -> str:
 
 
 def any_contains(x: str, words: Iterable[str]) -> str:
-    parts = [f"instr({x}, {q(w)}) > 0" for w in words]
+    parts = [f"contains({x}, {q(w)})" for w in words]
     return "(" + " OR ".join(parts) + ")" if parts else "false"
 
 
-def count_contains(x: str, words: Iterable[str]) -> str:
-    parts = [f"CAST(instr({x}, {q(w)}) > 0 AS INT)" for w in words]
+def _common_prefix(words: list[str]) -> str:
+    first, last = min(words), max(words)
+    n = 0
+    while n < min(len(first), len(last)) and first[n] == last[n]:
+        n += 1
+    return first[:n]
+
+
+def count_contains(x: str, words: Iterable[str], guard_len: int = 3) -> str:
+    """Number of words that occur in x, each counted once.
+
+    Words sharing their first `guard_len` letters are tested only when their
+    common prefix occurs, so a text with none of them pays one scan for the
+    group instead of one per word; the count is the same.
+    """
+    groups: dict[str, list[str]] = {}
+    for w in words:
+        groups.setdefault(w[:guard_len] if len(w) >= guard_len else w, []).append(w)
+    parts = []
+    for members in groups.values():
+        hits = " + ".join(f"CAST(contains({x}, {q(w)}) AS INT)" for w in members)
+        prefix = _common_prefix(members)
+        if len(members) == 1 or len(prefix) < guard_len:
+            parts.append(f"({hits})")
+        else:
+            parts.append(f"(CASE WHEN contains({x}, {q(prefix)}) THEN {hits} ELSE 0 END)")
     return "(" + " + ".join(parts) + ")" if parts else "0"
 
 

@@ -73,12 +73,25 @@ def price_in_usd(df: DataFrame, rate: float = USD_RATE) -> DataFrame:
     return df.withColumn("price_usd", price_usd_expr(rate))
 
 
+LOWER_TEXT = {"_desc_lc": "lower(coalesce(description, ''))", "_url_lc": "lower(coalesce(url, ''))"}
+
+
+def with_lower_text(df: DataFrame) -> DataFrame:
+    """Adds the lower-cased description and URL once, for the keyword rules to share."""
+    return df.withColumns({k: F.expr(v) for k, v in LOWER_TEXT.items()})
+
+
 def intent_score_exprs(
-    rent_words: Sequence[str] = V.RENT_WORDS, sale_words: Sequence[str] = V.SALE_WORDS
+    rent_words: Sequence[str] = V.RENT_WORDS,
+    sale_words: Sequence[str] = V.SALE_WORDS,
+    lowered: bool = False,
 ) -> tuple[Column, Column]:
-    """3 per keyword in the description plus 1 per keyword in the URL."""
-    desc = "lower(coalesce(description, ''))"
-    url = "lower(coalesce(url, ''))"
+    """3 per keyword in the description plus 1 per keyword in the URL (lower-cased, null as empty).
+
+    With `lowered`, the expressions read `_desc_lc` and `_url_lc` from `with_lower_text`.
+    """
+    desc = "_desc_lc" if lowered else LOWER_TEXT["_desc_lc"]
+    url = "_url_lc" if lowered else LOWER_TEXT["_url_lc"]
     rent = f"({Q.count_contains(desc, rent_words)} * 3 + {Q.count_contains(url, rent_words)})"
     sale = f"({Q.count_contains(desc, sale_words)} * 3 + {Q.count_contains(url, sale_words)})"
     return F.expr(rent), F.expr(sale)
@@ -102,8 +115,10 @@ def listing_type_expr(
 
 
 def classify_listing_type(df: DataFrame) -> DataFrame:
-    rent, sale = intent_score_exprs()
-    return df.withColumn("listing_type", listing_type_expr(rent, sale))
+    """Adds listing_type; the texts are lower-cased once and the helper columns dropped."""
+    rent, sale = intent_score_exprs(lowered=True)
+    typed = with_lower_text(df).withColumn("listing_type", listing_type_expr(rent, sale))
+    return typed.drop(*LOWER_TEXT)
 
 
 def price_per_sqm(df: DataFrame) -> DataFrame:
