@@ -65,17 +65,39 @@ def classified_rows(priced: DataFrame) -> DataFrame:
 
 
 def pre_area_rows(log: DataFrame, rate: float = C.USD_RATE, drop_exact: bool = False) -> DataFrame:
-    """The rows the full cleaning job holds just before its area filter."""
+    """The rows the full cleaning job holds just before its area filter.
+
+    After the keep-first aggregate, housing type, district and the sparse
+    columns are handled in one projection (a plan of few, wide steps).
+    """
     df = C.dedupe_within_cap(classified_rows(priced_rows(log, rate, drop_exact)))
-    df = C.clean_district(C.clean_housing_type(df))
-    return C.filter_rooms(C.drop_sparse_columns(df))
+    sparse = {"living_area_m2", "kitchen_area_m2"}
+    cols = [
+        C.clean_housing_type_expr("housing_type").alias("housing_type")
+        if c == "housing_type"
+        else C.clean_district_expr("district").alias("district")
+        if c == "district"
+        else F.col(c)
+        for c in df.columns
+        if c not in sparse
+    ]
+    return C.filter_rooms(df.select(*cols))
 
 
 def finish_clean(df: DataFrame, as_of_year: int = C.AS_OF_YEAR) -> DataFrame:
-    """Area and floor filters, categories, age, metro and tag flags."""
+    """Area and floor filters, then categories, age, metro flag and tag flags in two projections."""
     df = C.filter_floors(C.filter_area(df))
-    df = C.building_age(C.clean_categories(df), as_of_year)
-    return C.tag_flags(C.metro_mention(df))
+    y = F.col("build_year").cast("int")
+    derived = {
+        **{c: C.clean_category_expr(c) for c in ["building_type", "layout", "bathroom", "renovation"]},
+        "build_year": y,
+    }
+    extra = {
+        "age": F.when((y >= C.OLDEST_YEAR) & (y <= as_of_year), F.lit(as_of_year) - y),
+        "near_metro_mentioned": C.metro_mention_expr(),
+    }
+    df = df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns], *[e.alias(n) for n, e in extra.items()])
+    return C.tag_flags(df)
 
 
 def clean_listings(log: DataFrame, as_of_year: int = C.AS_OF_YEAR, rate: float = C.USD_RATE) -> DataFrame:
