@@ -16,14 +16,22 @@ from pyspark.sql import functions as F
 
 from kvartal import schemas as S
 from kvartal.functions.text import round_half_even
-from kvartal.operators.stats import box_stats, histogram, quantiles, share
+from kvartal.operators.stats import box_stats, group_quantiles, histogram, share
 
 DEFAULT_REGION = "Tashkent Region"
 APPROX_ACCURACY = 10000
 
 
-def _median(c: str):
-    return F.percentile(F.col(c), F.lit(0.5))
+def _with_quantiles(counts: DataFrame, rows: DataFrame, groups, value: str, probs: dict, n_name: str = "_qn") -> DataFrame:
+    """Per-group counts joined (null-safe, left) with exact quantiles of `value` over the same rows."""
+    q = group_quantiles(rows, groups, value, probs, count_name=n_name)
+    renamed = q.select(*[F.col(g).alias(f"_k_{g}") for g in groups], *[c for c in q.columns if c not in groups])
+    cond = None
+    for g in groups:
+        e = counts[g].eqNullSafe(renamed[f"_k_{g}"])
+        cond = e if cond is None else cond & e
+    j = counts.join(renamed, cond, "left")
+    return j.drop(*[f"_k_{g}" for g in groups])
 
 
 def _top_rank(order_cols) -> Window:
@@ -33,11 +41,9 @@ def _top_rank(order_cols) -> Window:
 
 def region_volume_price(sales: DataFrame, k: int = 10) -> DataFrame:
     """Regions with most sale listings, with their median sale price in USD."""
-    g = (
-        sales.filter(F.col("region").isNotNull())
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("listings"), _median("price_usd").alias("median_price_usd"))
-    )
+    rows = sales.filter(F.col("region").isNotNull())
+    counts = rows.groupBy("region").agg(F.count(F.lit(1)).alias("listings"))
+    g = _with_quantiles(counts, rows, ["region"], "price_usd", {"median_price_usd": 0.5})
     ranked = g.withColumn("rank", F.row_number().over(_top_rank([F.desc("listings"), F.asc("region")])))
     return ranked.filter(F.col("rank") <= k).select(
         F.col("rank").cast("int"), "region", F.col("listings").cast("long"), "median_price_usd"
@@ -46,11 +52,7 @@ def region_volume_price(sales: DataFrame, k: int = 10) -> DataFrame:
 
 def district_extremes(sales: DataFrame, k: int = 5, dear_min: int = 20, cheap_min: int = 30) -> DataFrame:
     """Dearest districts (n > 20) and cheapest (n > 30) by median price per m2."""
-    g = (
-        sales.filter(F.col("district").isNotNull())
-        .groupBy("district")
-        .agg(F.count("price_per_sqr").alias("n"), _median("price_per_sqr").alias("median_price_per_sqr"))
-    )
+    g = group_quantiles(sales.filter(F.col("district").isNotNull()), ["district"], "price_per_sqr", {"median_price_per_sqr": 0.5})
     dear = g.filter(F.col("n") > dear_min).withColumn(
         "rank", F.row_number().over(_top_rank([F.desc("median_price_per_sqr"), F.asc("district")]))
     )
@@ -67,12 +69,11 @@ def district_extremes(sales: DataFrame, k: int = 5, dear_min: int = 20, cheap_mi
 
 def region_price_per_sqm(sales: DataFrame) -> DataFrame:
     """Median price per m2 per region, flagged at or above the median of medians."""
-    g = (
-        sales.filter(F.col("region").isNotNull())
-        .groupBy("region")
-        .agg(_median("price_per_sqr").alias("median_price_per_sqr"))
-    )
-    bench = g.agg(_median("median_price_per_sqr")).scalar()
+    rows = sales.filter(F.col("region").isNotNull())
+    regions = rows.select("region").distinct()
+    g = _with_quantiles(regions, rows, ["region"], "price_per_sqr", {"median_price_per_sqr": 0.5})
+    # The median of the regional medians: one value per region, a bounded set.
+    bench = g.agg(F.percentile("median_price_per_sqr", F.lit(0.5))).scalar()
     return g.select(
         "region",
         "median_price_per_sqr",
@@ -103,13 +104,9 @@ def sale_rent_mix(clean: DataFrame) -> DataFrame:
 
 def price_distribution(sales: DataFrame, bins: int = 50) -> DataFrame:
     """Mean, median and an equal-width histogram of sale prices."""
-    h = histogram(
-        sales,
-        "price_usd",
-        bins,
-        extra_aggs=[F.avg("_v").alias("mean"), F.percentile(F.col("_v"), F.lit(0.5)).alias("median")],
-    )
-    return h.select("bin", "lo", "hi", "count", "mean", "median")
+    median = group_quantiles(sales, [], "price_usd", {"median": 0.5}).select("median").scalar()
+    h = histogram(sales, "price_usd", bins, extra_aggs=[F.avg("_v").alias("mean")])
+    return h.select("bin", "lo", "hi", "count", "mean", median.alias("median"))
 
 
 def price_by_rooms(sales: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFrame:
@@ -120,10 +117,9 @@ def price_by_rooms(sales: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFr
 def negotiable_prices(sales: DataFrame, bins: int = 50) -> DataFrame:
     """Median and histogram of price, negotiable vs fixed, each on its own range."""
     rows = sales.filter(F.col("negotiable").isNotNull())
-    h = histogram(
-        rows, "price_usd", bins, groups=["negotiable"], extra_aggs=[F.percentile(F.col("_v"), F.lit(0.5)).alias("median")]
-    )
-    return h.select("negotiable", "bin", "lo", "hi", "count", "median")
+    h = histogram(rows, "price_usd", bins, groups=["negotiable"])
+    med = group_quantiles(rows, ["negotiable"], "price_usd", {"median": 0.5}).drop("n")
+    return h.join(med, "negotiable", "left").select("negotiable", "bin", "lo", "hi", "count", "median")
 
 
 def metro_premium(clean: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFrame:
@@ -134,9 +130,7 @@ def metro_premium(clean: DataFrame, rooms: Sequence[int] = (1, 2, 3)) -> DataFra
         & F.col("price_usd").isNotNull()
         & F.col("near_metro_mentioned").isNotNull()
     )
-    return rows.groupBy("listing_type", "rooms", "near_metro_mentioned").agg(
-        F.count(F.lit(1)).alias("n"), _median("price_usd").alias("median_price_usd")
-    )
+    return group_quantiles(rows, ["listing_type", "rooms", "near_metro_mentioned"], "price_usd", {"median_price_usd": 0.5})
 
 
 def _floor_rows(sales: DataFrame, top: int = 16) -> DataFrame:
@@ -150,9 +144,7 @@ def _floor_rows(sales: DataFrame, top: int = 16) -> DataFrame:
 
 def price_by_floor(sales: DataFrame) -> DataFrame:
     """Median price per m2 for floors 1 to 16 (total floors known)."""
-    return _floor_rows(sales).groupBy("floor").agg(
-        F.count(F.lit(1)).alias("n"), _median("price_per_sqr").alias("median_price_per_sqr")
-    )
+    return group_quantiles(_floor_rows(sales), ["floor"], "price_per_sqr", {"median_price_per_sqr": 0.5})
 
 
 def price_by_floor_position(sales: DataFrame) -> DataFrame:
@@ -162,12 +154,8 @@ def price_by_floor_position(sales: DataFrame) -> DataFrame:
         .when(F.col("floor") == F.col("total_floors"), "last")
         .otherwise("middle")
     )
-    return (
-        _floor_rows(sales)
-        .withColumn("position", pos)
-        .groupBy("position")
-        .agg(F.count(F.lit(1)).alias("n"), _median("price_per_sqr").alias("median_price_per_sqr"))
-    )
+    rows = _floor_rows(sales).withColumn("position", pos)
+    return group_quantiles(rows, ["position"], "price_per_sqr", {"median_price_per_sqr": 0.5})
 
 
 def popular_sizes(sales: DataFrame, k: int = 10) -> DataFrame:
@@ -333,29 +321,23 @@ def district_price_per_sqm(sales: DataFrame) -> DataFrame:
     rows = sales.filter(
         F.col("region").isNotNull() & F.col("district").isNotNull() & F.col("price_per_sqr").isNotNull()
     )
-    return rows.groupBy("region", "district").agg(
+    keys = ["region", "district"]
+    counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        _median("price_per_sqr").alias("median_price_per_sqr"),
         F.min("price_per_sqr").alias("min_price_per_sqr"),
         F.max("price_per_sqr").alias("max_price_per_sqr"),
-        _median("price_usd").alias("median_price_usd"),
     )
+    g = _with_quantiles(counts, rows, keys, "price_per_sqr", {"median_price_per_sqr": 0.5}, "_n1")
+    g = _with_quantiles(g, rows, keys, "price_usd", {"median_price_usd": 0.5}, "_n2")
+    return g.select(*keys, "n", "median_price_per_sqr", "min_price_per_sqr", "max_price_per_sqr", "median_price_usd")
 
 
 def rent_price_by_region(rents: DataFrame) -> DataFrame:
     """Rent listings and quartiles of monthly rent in USD per region."""
-    g = (
-        rents.filter(F.col("region").isNotNull())
-        .groupBy("region")
-        .agg(F.count(F.lit(1)).alias("listings"), quantiles(F.col("price_usd"), [0.25, 0.5, 0.75]).alias("_q"))
-    )
-    return g.select(
-        "region",
-        F.col("listings").cast("long"),
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median_price_usd"),
-        F.col("_q")[2].alias("q3"),
-    )
+    rows = rents.filter(F.col("region").isNotNull())
+    counts = rows.groupBy("region").agg(F.count(F.lit(1)).alias("listings"))
+    g = _with_quantiles(counts, rows, ["region"], "price_usd", {"q1": 0.25, "median_price_usd": 0.5, "q3": 0.75})
+    return g.select("region", F.col("listings").cast("long"), "q1", "median_price_usd", "q3")
 
 
 def amenity_price_effect(sales: DataFrame) -> DataFrame:
@@ -365,12 +347,13 @@ def amenity_price_effect(sales: DataFrame) -> DataFrame:
     aggregate computes all eighteen medians.
     """
     rows = sales.filter(F.col("price_usd").isNotNull()).select("price_usd", *S.AMENITY_FLAGS)
-    long = rows.unpivot(["price_usd"], list(S.AMENITY_FLAGS), "amenity", "has")
-    g = long.filter(F.col("has").isin(0, 1)).groupBy("amenity").agg(
-        F.count_if(F.col("has") == 1).alias("n_with"),
-        F.percentile(F.when(F.col("has") == 1, F.col("price_usd")), F.lit(0.5)).alias("median_with"),
-        F.count_if(F.col("has") == 0).alias("n_without"),
-        F.percentile(F.when(F.col("has") == 0, F.col("price_usd")), F.lit(0.5)).alias("median_without"),
+    long = rows.unpivot(["price_usd"], list(S.AMENITY_FLAGS), "amenity", "has").filter(F.col("has").isin(0, 1))
+    q = group_quantiles(long, ["amenity", "has"], "price_usd", {"median": 0.5})
+    g = q.groupBy("amenity").agg(
+        F.max(F.when(F.col("has") == 1, F.col("n"))).alias("n_with"),
+        F.max(F.when(F.col("has") == 1, F.col("median"))).alias("median_with"),
+        F.max(F.when(F.col("has") == 0, F.col("n"))).alias("n_without"),
+        F.max(F.when(F.col("has") == 0, F.col("median"))).alias("median_without"),
     )
     names = sales.sparkSession.createDataFrame([(f,) for f in S.AMENITY_FLAGS], "amenity string")
     return names.join(g, "amenity", "left").select(
@@ -417,6 +400,4 @@ def price_by_region_and_rooms(sales: DataFrame, rooms_max: int = 6) -> DataFrame
     rows = sales.filter(
         F.col("region").isNotNull() & F.col("rooms").between(1, rooms_max) & F.col("price_per_sqr").isNotNull()
     )
-    return rows.groupBy("region", "rooms").agg(
-        F.count(F.lit(1)).alias("n"), _median("price_per_sqr").alias("median_price_per_sqr")
-    )
+    return group_quantiles(rows, ["region", "rooms"], "price_per_sqr", {"median_price_per_sqr": 0.5})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvartal.operators.clean import intent_score_exprs
-from kvartal.operators.stats import histogram, quantiles
+from kvartal.operators.stats import group_quantiles, histogram
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -158,26 +158,26 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = DESCRIBE_COLUMNS) -
         F.avg("v").alias("mean"),
         F.stddev_samp("v").alias("std"),
         F.min("v").alias("min"),
-        quantiles(F.col("v"), [0.25, 0.5, 0.75]).alias("_q"),
         F.max("v").alias("max"),
     )
-    return g.select(
+    q = group_quantiles(vals, ["column_name"], "v", {"q25": 0.25, "q50": 0.5, "q75": 0.75}).drop("n")
+    return g.join(q, "column_name").select(
         "column_name",
         F.col("count").cast("long"),
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
-        F.col("_q")[0].alias("q25"),
-        F.col("_q")[1].alias("q50"),
-        F.col("_q")[2].alias("q75"),
+        "q25",
+        "q50",
+        "q75",
         "max",
     )
 
 
 def iqr_fences(df: DataFrame, column: str = "total_area_m2", k: float = 1.5, minimum: float = 10.0, maximum: float = 400.0) -> DataFrame:
     """Quartiles, IQR, Tukey fences and the bounds the area filter applies."""
-    q = df.filter(F.col(column).isNotNull()).agg(quantiles(F.col(column), [0.25, 0.75]).alias("q"))
-    q1, q3 = F.col("q")[0], F.col("q")[1]
+    q = group_quantiles(df, [], column, {"_q1": 0.25, "_q3": 0.75})
+    q1, q3 = F.col("_q1"), F.col("_q3")
     return q.select(
         F.lit(column).alias("column_name"),
         q1.alias("q1"),

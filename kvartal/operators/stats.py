@@ -1,8 +1,9 @@
 """Statistics shared by the market and profiling jobs.
 
-Exact quantiles use Spark's `percentile`, which interpolates linearly between
-order statistics (the pandas and NumPy default) and aggregates map-side into
-value -> count maps, so its memory grows with distinct values, not rows.
+Exact quantiles come from `group_quantiles`: ranks are computed over
+range-partitioned (group, value) counts, so no group is ever gathered in one
+task, and the result interpolates linearly between order statistics exactly
+like Spark's `percentile` (the pandas and NumPy default).
 Box statistics and histograms need a second look at the values (whiskers,
 bins); they join the small per-group result back to the values instead of
 running a window over listing-level rows.
@@ -12,13 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WHISKER_K = 1.5
 
 
 def quantiles(v: Column, probs: Sequence[float]) -> Column:
+    """Exact quantiles as one aggregate; fine for bounded groups (see `group_quantiles`)."""
     return F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]))
 
 
@@ -36,16 +38,7 @@ def box_stats(
     """
     groups = list(groups)
     vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    q = vals.groupBy(*groups).agg(
-        F.count("_v").alias("n"), quantiles(F.col("_v"), [0.25, 0.5, 0.75]).alias("_q")
-    )
-    q = q.select(
-        *groups,
-        "n",
-        F.col("_q")[0].alias("q1"),
-        F.col("_q")[1].alias("median"),
-        F.col("_q")[2].alias("q3"),
-    )
+    q = group_quantiles(vals, groups, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = q.select(
         *groups,
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("_lo"),
@@ -131,3 +124,68 @@ def share(n: Column, total: Column, digits: int) -> Column:
     from kvartal.functions.text import round_half_even
 
     return round_half_even(F.lit(100.0) * n / total, digits)
+
+
+def group_quantiles(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    count_name: str = "n",
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of `value` per group, fully distributed.
+
+    Returns the groups, the count of non-null values (`count_name`) and one
+    column per entry of `probs`. The value at 0-based rank r is found without
+    gathering a group in one task:
+
+    1. (group, value) pairs are counted map-side, so repeats collapse early;
+    2. the pairs are range-partitioned by (group, value), which splits even a
+       group holding a third of the data across many tasks;
+    3. each partition runs a cumulative count per group (a window bounded by
+       the partition), and adds the counts of the group in earlier partitions,
+       taken from a per-(partition, group) total table;
+    4. the two order statistics around p * (n - 1) are picked by rank range
+       and interpolated as Spark's `percentile` does.
+    """
+    groups = list(groups)
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    pairs = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = pairs.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = ranged.withColumn("_cum", F.sum("_c").over(within))
+    totals = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_ptot"))
+    before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_pid",
+        *groups,
+        F.coalesce(F.sum("_ptot").over(before), F.lit(0)).alias("_off"),
+        F.sum("_ptot").over(Window.partitionBy(*groups)).alias("_n"),
+    )
+    offsets = offsets.select(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(["_pid", *groups])], "_off", "_n")
+    cond = None
+    for i, c in enumerate(["_pid", *groups]):
+        e = local[c].eqNullSafe(F.col(f"_o{i}"))
+        cond = e if cond is None else cond & e
+    ranked = local.join(offsets, cond).select(
+        *groups,
+        "_v",
+        "_n",
+        (F.col("_off") + F.col("_cum") - F.col("_c")).alias("_first"),
+        (F.col("_off") + F.col("_cum") - 1).alias("_last"),
+    )
+    aggs = [F.max("_n").alias(count_name)]
+    for name, p in probs.items():
+        pos = (F.col("_n") - 1) * F.lit(float(p))
+        for side, r in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            hit = (F.col("_first") <= r) & (r <= F.col("_last"))
+            aggs.append(F.max(F.when(hit, F.col("_v"))).alias(f"_{name}_{side}"))
+    picked = ranked.groupBy(*groups).agg(*aggs)
+    out = [*groups, F.col(count_name).cast("long").alias(count_name)]
+    for name, p in probs.items():
+        pos = (F.col(count_name) - 1) * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        v_lo, v_hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        interp = F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi)
+        out.append(interp.alias(name))
+    return picked.select(*out)
