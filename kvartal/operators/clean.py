@@ -223,11 +223,14 @@ def filter_rooms(df: DataFrame, below: int = ROOMS_BELOW) -> DataFrame:
 
 
 def area_bounds(df: DataFrame, k: float = AREA_K, minimum: float = AREA_MIN) -> DataFrame:
-    """One-row table of the exact interpolated quartiles of total area and the fences (distributed ranks)."""
-    from kvartal.operators.stats import group_quantiles
-
-    q = group_quantiles(df, [], "total_area_m2", {"_q1": 0.25, "_q3": 0.75})
-    q1, q3 = F.col("_q1"), F.col("_q3")
+    """One-row table of the exact interpolated quartiles of total area and the fences."""
+    # One global group: Spark's percentile merges the distinct area values in one
+    # task, a set bounded by the area resolution (tenths of m2 in practice), and
+    # it keeps the fence a cheap scalar subquery that reuses the dedupe exchange.
+    q = df.filter(F.col("total_area_m2").isNotNull()).agg(
+        F.percentile(F.col("total_area_m2"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
+    )
+    q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return q.select(
         q1.alias("q1"),
         q3.alias("q3"),

@@ -55,7 +55,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     out = output_dir or work_dir(spark, "clean_listings")
     log = log_from_dir(spark, data_dir)
-    clean = materialize(PL.clean_listings(log), "clean_listings")
+    clean = materialize(_clean(spark, data_dir), "clean_listings")
     export_csv(C.analysis_view(clean), f"{out}/analysis")
     export_csv(C.warehouse_view(clean), f"{out}/warehouse")
     export_csv(PL.stage_audit(log), f"{out}/stage_audit")
