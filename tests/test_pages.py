@@ -195,3 +195,27 @@ def test_batch_ingest_skips_known_and_repeats(spark):
 def test_parsed_pages_dedupes_replays(spark):
     rows = [{"page_id": 7, "html": "<p>x</p>"}, {"page_id": 7, "html": "<p>x</p>"}]
     assert parsed_pages(_pages(spark, rows)).count() == 1
+
+
+def test_store_append_is_idempotent_and_refuses_broken_store(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from kvartal.plans.pages import append_crawl_batch
+
+    root = tempfile.mkdtemp(prefix="kvartal-store-")
+    store = os.path.join(root, "store")
+    pages = _pages(spark, [{"page_id": 1, "url": "https://www.site-a.example/d/obyavlenie/kv-IDs1.html", "html": SITE_A_HTML_ONLY}])
+    assert append_crawl_batch(spark, pages, store) == 1
+    assert append_crawl_batch(spark, pages, store) == 0
+    assert spark.read.parquet(store).count() == 1
+    broken = os.path.join(root, "broken")
+    os.makedirs(broken)
+    # A made-up corrupt file standing in for an unreadable store.
+    with open(os.path.join(broken, "part-0.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    with pytest.raises(Exception):
+        append_crawl_batch(spark, pages, broken)
+    assert os.listdir(broken) == ["part-0.parquet"]
