@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import quality, secret_scan, token_lengths
+from kvartal.llm import decontaminate, quality, secret_scan, token_lengths
 from kvartal.sources.tables import table_path
 
 
@@ -45,3 +45,18 @@ def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every token length that occurs, what a context limit at that length would cut off."""
     lengths = token_lengths.token_lengths(documents(spark, data_dir))
     return token_lengths.limit_table(token_lengths.length_histogram(lengths))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the words that also stand in benchmark passages of ten words, and the items concerned."""
+    benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
+    found = decontaminate.contamination(documents(spark, data_dir), benchmark)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
+    )
