@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, quality, secret_scan, token_lengths
+from kvartal.llm import decontaminate, quality, secret_scan, token_lengths, toxicity
 from kvartal.sources.tables import table_path
 
 
@@ -60,3 +60,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the probability that its text is toxic, and whether it reaches the reporting threshold of 0.3."""
+    docs = documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    scored = toxicity.score(docs, toxicity.fit_on_labels(docs, labels))
+    return scored.select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )

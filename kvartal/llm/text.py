@@ -61,3 +61,62 @@ def runs(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def owners(positions: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Index of the text that holds each byte position."""
     return np.searchsorted(offsets, positions, side="right") - 1
+
+
+# Letters, digits and every byte of a character beyond ASCII.
+WORD_BYTES = byte_set(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+FIRST_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
+STEP = np.uint64(0x9E3779B97F4A7C15)
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Each 64-bit number spread evenly over all bits, one to one."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number; `lengths` are cut to eight."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    numbers = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    return numbers[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span."""
+    lengths = ends - starts
+    hashes = mixed(lengths.astype(np.uint64))
+    left = np.arange(len(starts))
+    done = 0
+    while len(left := left[lengths[left] > done]):
+        hashes[left] = mixed(hashes[left] * STEP + leading_bytes(data, starts[left] + done, lengths[left] - done))
+        done += 8
+    return hashes
+
+
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased bytes of all texts, and the start, end and text index of each word in them."""
+    data, offsets = flat_bytes(texts)
+    data = LOWER[data]
+    starts, ends = runs(WORD_BYTES[data], offsets)
+    return data, starts, ends, owners(starts, offsets)
+
+
+def shingle_hashes(hashes: np.ndarray, owner: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of every run of `width` words; a text of fewer words is one shingle."""
+    out = hashes.copy()
+    whole = np.ones(len(hashes), bool)
+    for k in range(1, width):
+        same = np.zeros(len(hashes), bool)
+        same[:-k] = owner[k:] == owner[:-k]
+        follow = np.zeros(len(hashes), np.uint64)
+        follow[:-k][same[:-k]] = hashes[k:][same[:-k]]
+        out = mixed(out * STEP + follow)
+        whole = same
+    first = np.ones(len(hashes), bool)
+    first[1:] = owner[1:] != owner[:-1]
+    keep = whole | first
+    return out[keep], owner[keep]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from kvartal.llm.secret_scan import byte_pair_encoding
 from kvartal.llm.text import text_slices, tokenizer_file
 
-BLOCK = 4096
+BLOCK = 256
 
 
 def token_lengths(docs: DataFrame, text: str = "text", ranks: str | None = None) -> DataFrame:
