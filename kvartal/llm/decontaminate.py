@@ -115,8 +115,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text", wi
     places = intersect(index, pairs, slop).join(items, "item")
     place = F.struct("item_id", "start", "exact", F.when(F.col("exact"), F.col("words")).alias("words"))
     found = materialize(places.groupBy("key").agg(F.collect_list(place).alias("places")), "places")
+    # Short hashes in a table of their own: Spark sees its size and need not shuffle the texts while it is small.
+    wanted = materialize(found.select(F.xxhash64("key").alias("short")), "wanted-texts")
     texts = docs.select(text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
-    texts = texts.join(found.select("key"), "key", "left_semi").dropDuplicates(["key"])
+    texts = texts.join(wanted, F.xxhash64("key") == F.col("short"), "left_semi").dropDuplicates(["key"])
     checked = texts.select("key", words_of(F.col("text")).alias("words")).join(found, "key").select(
         "key",
         "places",
