@@ -8,11 +8,12 @@ coordinate with the probability of their weighted Jaccard similarity. The work
 per text is its length plus the number of darts that fill all coordinates, not
 the product of both.
 
-Signatures are cut into bands. Texts that share a band are compared exactly,
-on their whole shingle sets, with one leader per band value; this links any
-number of copies in one pass and emits no pairs among them. Band values whose
-texts still belong to different groups afterwards are compared pair by pair if
-few texts share them, and split by all further bands if many do.
+Signatures are cut into bands. Texts that share a band value are compared
+exactly, on their whole shingle sets, first with one leader per value; this
+links any number of copies in one pass and emits no pairs among them. Values
+whose texts still belong to different groups afterwards are settled in blocks
+of bounded size, which count the shared shingles of all their texts at once
+and return only the links that join groups.
 
 Defined results: texts without words are alike only if they are equal; a text
 of fewer than five words is a single shingle; repeated rows and rows with a
@@ -36,7 +37,7 @@ from kvartal.plans.storage import materialize
 WIDTH = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 32, 6
-FEW = 32
+BLOCK = 512
 SLICE = 1 << 20
 NEVER = np.uint64((1 << 64) - 1)
 
@@ -85,82 +86,110 @@ def band_hashes(signatures: np.ndarray, rows: int) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches, limit=SLICE):
-        n = part.num_rows
         regions, owner = weighted_shingles(part.column("text"))
-        bands = band_hashes(dart_signatures(regions, owner, n, BANDS * ROWS), ROWS)
-        ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
-        some = np.diff(ends) > 0
-        band_ends = np.concatenate([[0], np.cumsum(some * BANDS)])
-        yield pa.RecordBatch.from_arrays(
-            [
-                part.column("row"),
-                part.column("id"),
-                part.column("key"),
-                pa.ListArray.from_arrays(pa.array(band_ends, pa.int32()), pa.array(bands[some].ravel())),
-                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array((regions >> np.uint64(32)).astype(np.uint32).view(np.int32))),
-            ],
-            ["row", "id", "key", "bands", "shingles"],
-        )
+        bands = band_hashes(dart_signatures(regions, owner, part.num_rows, BANDS * ROWS), ROWS)
+        some = np.bincount(owner, minlength=part.num_rows) > 0
+        lists = _lists(bands[some].ravel(), some * BANDS)
+        yield pa.RecordBatch.from_arrays([part.column("row"), part.column("id"), part.column("key"), lists], ["row", "id", "key", "bands"])
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches):
+        regions, owner = weighted_shingles(part.column("text"))
+        short = (regions >> np.uint64(32)).astype(np.uint32).view(np.int32)
+        yield pa.RecordBatch.from_arrays([part.column("row"), _lists(short, np.bincount(owner, minlength=part.num_rows))], ["row", "shingles"])
+
+
+def _keyed(docs: DataFrame, text: str) -> DataFrame:
+    body = F.coalesce(F.col(text), F.lit(""))
+    return docs.select(F.unhex(F.md5(body)).alias("key"), body.alias("text"))
 
 
 def sketches(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Stored rows (`row`, `id`, `key`, `bands`, `shingles`): a number per row, the text's digest, its band values and shingle hashes."""
+    """Stored rows (`row`, `id`, `key`, `bands`): a number per row, the text's digest and its band values."""
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).alias("id"), F.unhex(F.md5(body)).alias("key"), body.alias("text"))
     kind = docs.schema[id].dataType.simpleString()
-    schema = f"row long, id {kind}, key binary, bands array<long>, shingles array<int>"
-    return materialize(rows.mapInArrow(_sketch, schema), "sketches")
+    return materialize(rows.mapInArrow(_sketch, f"row long, id {kind}, key binary, bands array<long>"), "sketches")
 
 
-def _similar(pairs: DataFrame, sketched: DataFrame, least: float) -> DataFrame:
-    """The pairs (`a`, `b`) of rows whose weighted Jaccard similarity reaches `least`."""
-    side = lambda name: sketched.select(F.col("row").alias(name), F.col("shingles").alias(f"of_{name}"))
+def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The pairs (`a`, `b`) of texts whose weighted Jaccard similarity reaches `least`."""
+    side = lambda name: sets.select(F.col("row").alias(name), F.col("shingles").alias(f"of_{name}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.filter(shared >= least * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
-def _undecided(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """Rows (`band`, `row`, `root`, `n`) of the band values whose n texts belong to more than one group."""
-    rooted = shared.join(classes, shared["row"] == classes["node"], "left").select("band", "row", F.coalesce("root", "row").alias("root"))
-    open_bands = rooted.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    return rooted.join(open_bands.filter("lo != hi").select("band", "n"), "band")
-
-
-def similar_links(sketched: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """Links (`a`, `b`) between distinct texts, enough to connect all texts that a chain of similar pairs connects.
-
-    `sketched` holds one row per distinct text.
+def shared_shingles(counts: np.ndarray, shingles: np.ndarray, columns: int = 8192) -> np.ndarray:
+    """Matrix of the number of shingles that each two of a block's texts share."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    several = times[column] > 1
+    column, owner = np.unique(column[several], return_inverse=True)[1], owner[several]
+    shared = np.zeros((len(counts), len(counts)), np.float32)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    for begin in range(0, int(column[-1]) + 1 if len(column) else 0, columns):
+        i, j = np.searchsorted(column, [begin, begin + columns])
+        present = np.zeros((len(counts), columns), np.float32)
+        present[owner[i:j], column[i:j] - begin] = 1
+        shared += present @ present.T
+    return shared
+
+
+def _settle(least: float):
+    def links(block: pa.Table) -> pa.Table:
+        row, root, part = (block.column(c).to_numpy() for c in ("row", "root", "part"))
+        lists = block.column("shingles").combine_chunks()
+        counts = np.diff(lists.offsets.to_numpy())
+        shared = shared_shingles(counts, lists.flatten().to_numpy())
+        apart = (root[:, None] < root[None]) & ((part[:, None] != part[None]) | (part.min() == part.max()))
+        a, b = np.nonzero(apart & (shared >= least * (counts[:, None] + counts[None] - shared)))
+        _, one = np.unique(np.stack([root[a], root[b]], 1), axis=0, return_index=True)
+        return pa.table({"a": row[a[one]], "b": row[b[one]]})
+
+    return links
+
+
+def similar_links(bands: DataFrame, sets: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """Links (`a`, `b`) that connect all texts which a chain of similar pairs connects.
+
+    `bands` holds (`band`, `row`, `leader`, `n`) for the band values that n > 1
+    distinct texts share, `sets` the `shingles` of these texts.
     """
-    bands = sketched.select("row", F.explode("bands").alias("band"))
-    links = None
-    while True:
-        leaders = bands.groupBy("band").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        shared = materialize(bands.join(leaders.select("band", "leader"), "band"), "shared-bands")
-        pairs = shared.filter("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
-        found = _similar(pairs, sketched, least)
-        links = materialize(found if links is None else links.unionAll(found), "similar")
-        left = materialize(_undecided(shared.select("band", "row"), components(links)), "undecided")
-        few = left.filter(F.col("n") <= FEW)
-        other = few.select("band", F.col("row").alias("b"), F.col("root").alias("other"))
-        crossing = few.join(other, "band").filter("row > b and root != other").select(F.col("row").alias("a"), "b").distinct()
-        links = materialize(links.unionAll(_similar(crossing, sketched, least)), "similar")
-        many = left.filter(F.col("n") > FEW)
-        if many.isEmpty():
-            return links
-        finer = many.select("band", "row").join(sketched.select("row", "bands"), "row")
-        finer = finer.select("row", "band", F.explode("bands").alias("next")).filter("band != next")
-        bands = finer.select("row", F.xxhash64("band", "next").alias("band")).distinct()
+    pairs = bands.filter("row != leader").select(F.col("row").alias("a"), F.col("leader").alias("b")).distinct()
+    links = materialize(_similar(pairs, sets, least), "leader-links")
+    classes = components(links)
+    rooted = bands.filter("n > 2").join(classes, bands["row"] == classes["node"], "left")
+    rooted = rooted.select("band", "row", "n", F.coalesce("root", "row").alias("root"))
+    several = rooted.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo != hi").select("band")
+    parts = F.ceil(F.col("n") / BLOCK)
+    split = rooted.join(several, "band").select("band", "row", "root", F.pmod(F.xxhash64("row"), parts).alias("part"), parts.alias("parts"))
+    blocks = split.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = blocks.select("band", "row", "root", "part", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    settled = blocks.join(sets, "row").groupBy("band", "i", "j").applyInArrow(_settle(least), "a long, b long")
+    return links.unionAll(materialize(settled, "settled-links"))
 
 
 def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """Per row of `docs` its `id`, its group's least id as `class_id`, and `keep`, true for one row of each group."""
     sketched = sketches(docs, id, text)
     firsts = materialize(sketched.groupBy("key").agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "distinct-texts")
-    texts = materialize(sketched.join(firsts.select("row"), "row").select("row", "bands", "shingles"), "text-sketches")
-    classes = components(similar_links(texts, least))
+    bands = sketched.join(firsts.select("row"), "row").select("row", F.explode("bands").alias("band"))
+    leaders = bands.groupBy("band").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    shared = materialize(bands.join(leaders, "band"), "shared-bands")
+    # Copies are reduced to one text per task before the shuffle. The texts wanted grow with the corpus, so none are broadcast.
+    wanted = firsts.join(shared.select("row").distinct(), "row").select("key", "row").hint("merge")
+    texts = _keyed(docs, text).groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key").select("row", "text")
+    sets = materialize(texts.mapInArrow(_shingle_sets, "row long, shingles array<int>"), "shingle-sets")
+    classes = components(similar_links(shared, sets, least))
     rooted = firsts.join(classes, firsts["row"] == classes["node"], "left").select("key", "least_id", F.coalesce("root", "row").alias("root"))
     rooted = materialize(rooted, "rooted-texts")
     named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
