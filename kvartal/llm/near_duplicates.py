@@ -178,9 +178,8 @@ def similar_links(bands: DataFrame, sets: DataFrame, least: float = SIMILARITY)
     return links.unionAll(materialize(settled, "settled-links"))
 
 
-def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """Per row of `docs` its `id`, its group's least id as `class_id`, and `keep`, true for one row of each group."""
-    sketched = sketches(docs, id, text)
+def text_groups(docs: DataFrame, sketched: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """Stored rows, one per distinct text: its digest `key`, `least_id`, and whether it is the group's first (`row` = `root`)."""
     firsts = materialize(sketched.groupBy("key").agg(F.min("row").alias("row"), F.min("id").alias("least_id")), "distinct-texts")
     bands = sketched.join(firsts.select("row"), "row").select("row", F.explode("bands").alias("band"))
     leaders = bands.groupBy("band").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -190,10 +189,23 @@ def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", l
     texts = _keyed(docs, text).groupBy("key").agg(F.first("text").alias("text")).join(wanted, "key").select("row", "text")
     sets = materialize(texts.mapInArrow(_shingle_sets, "row long, shingles array<int>"), "shingle-sets")
     classes = components(similar_links(shared, sets, least))
-    rooted = firsts.join(classes, firsts["row"] == classes["node"], "left").select("key", "least_id", F.coalesce("root", "row").alias("root"))
-    rooted = materialize(rooted, "rooted-texts")
-    named = rooted.groupBy("root").agg(F.min("least_id").alias("class_id"))
-    of_text = rooted.select("key", "root").join(named, "root")
-    return sketched.select("row", "id", "key").join(of_text, "key").select(
-        F.col("id").alias(id), "class_id", (F.col("row") == F.col("root")).alias("keep")
-    )
+    rooted = firsts.join(classes, firsts["row"] == classes["node"], "left").select("key", "least_id", "row", F.coalesce("root", "row").alias("root"))
+    return materialize(rooted, "text-groups")
+
+
+def duplicate_classes(docs: DataFrame, id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """Per row of `docs` its `id` and the least id of its group as `class_id`."""
+    sketched = sketches(docs, id, text)
+    groups = text_groups(docs, sketched, text, least)
+    named = groups.groupBy("root").agg(F.min("least_id").alias("class_id"))
+    of_text = groups.select("key", "root").join(named, "root").select("key", "class_id")
+    return sketched.select(F.col("id").alias(id), "key").join(of_text, "key").drop("key")
+
+
+def keep_one(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
+    """One row of `docs` for each group of near copies, with all its columns."""
+    sketched = sketches(docs.select(F.col(text).alias("text"), F.lit(0).alias("id")), "id")
+    kept = text_groups(docs, sketched, text, least).filter("row = root").select("key").hint("merge")
+    key = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
+    rows = docs.select(key.alias("key"), F.struct("*").alias("of")).groupBy("key").agg(F.first("of").alias("of"))
+    return rows.join(kept, "key").select("of.*")

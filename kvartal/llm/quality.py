@@ -102,6 +102,7 @@ def host_verdicts(judged: DataFrame, host: str = "source", max_rate: float = MAX
     hosts = judged.groupBy(F.col(host).alias("host")).agg(
         F.count(F.lit(1)).alias("n_docs"), F.sum(F.col("rule_failed").cast("long")).alias("n_failed")
     )
+    # Small, read several times, and joined by its true size.
     hosts = materialize(hosts, "quality-hosts")
     rate = F.col("n_failed") / F.col("n_docs")
     total = hosts.agg(
@@ -121,20 +122,32 @@ def host_verdicts(judged: DataFrame, host: str = "source", max_rate: float = MAX
     )
 
 
-def judge(docs: DataFrame, text: str = "text", host: str = "source", keep_text: bool = True) -> DataFrame:
-    """`docs` with the measures, `host_accepted` and `kept`; without the text column if `keep_text` is false.
+def _with_verdict(measured: DataFrame, verdicts: DataFrame, host: str) -> DataFrame:
+    by_host = verdicts.select(F.col("host").alias("_host"), "host_accepted")
+    joined = measured.join(by_host, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
+    return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_accepted"))
+
+
+def judge(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
+    """`docs` without its text, with the measures, `host_accepted` and `kept`.
 
     The measured rows are stored once, since both the host counts and the
     result read them.
     """
-    measured = with_measures(docs.drop("host_accepted", "kept"), text)
-    judged = materialize(measured if keep_text else measured.drop(text), "quality-measures")
-    verdicts = host_verdicts(judged, host).select(F.col("host").alias("_host"), "host_accepted")
-    joined = judged.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
-    return joined.withColumn("kept", ~F.col("base_failed") & F.col("host_accepted"))
+    measured = materialize(with_measures(docs.drop("host_accepted", "kept"), text).drop(text), "quality-measures")
+    return _with_verdict(measured, host_verdicts(measured, host), host)
 
 
 def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
-    """The documents that pass their own rules and come from an accepted host, with the columns of `docs`."""
+    """The documents that pass their own rules and come from an accepted host, with the columns of `docs`.
+
+    The texts are measured twice, for the hosts and for the result, rather than
+    stored in between. The observed counts also keep Spark from moving the
+    filter below the measures, which would evaluate them anew for every word.
+    """
     packed = docs.select(F.col(text).alias("text"), F.col(host).alias("host"), F.struct("*").alias("row"))
-    return judge(packed, "text", "host").filter("kept").select("row.*")
+    measured = with_measures(packed)
+    verdicts = host_verdicts(measured, "host")
+    failed = F.sum(F.col("base_failed").cast("long")).alias("n_failed")
+    measured = measured.observe("quality_rules", F.count(F.lit(1)).alias("n_docs"), failed)
+    return _with_verdict(measured, verdicts, "host").filter("kept").select("row.*")

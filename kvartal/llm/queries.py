@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, near_duplicates, quality, secret_scan, token_lengths, toxicity
+from kvartal.llm import decontaminate, near_duplicates, pieces, quality, secret_scan, token_lengths, toxicity
 from kvartal.sources.tables import table_path
 
 
@@ -33,7 +33,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its quality measures and whether it is kept, by its own text and by its host's record."""
     docs = documents(spark, data_dir).select("doc_id", "text", "source")
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return quality.judge(docs, keep_text=False).select(*columns)
+    return quality.judge(docs).select(*columns)
 
 
 def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +75,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the group of texts that near copies connect it to, named by the group's least document id."""
     return near_duplicates.duplicate_classes(documents(spark, data_dir))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the SentencePiece ids of its text, the three best segmentations, and whether the ids decode to the text."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    return pieces.encode_texts(docs, check=True).withColumn("n_tokens", F.size("piece_ids").cast("long"))
