@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, near_duplicates, pieces, quality, secret_scan, token_lengths, toxicity
+from kvartal.llm import decontaminate, main_text, near_duplicates, pieces, quality, secret_scan, token_lengths, toxicity
 from kvartal.sources.tables import table_path
 
 
@@ -81,3 +81,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the SentencePiece ids of its text, the three best segmentations, and whether the ids decode to the text."""
     docs = documents(spark, data_dir).select("doc_id", "text")
     return pieces.encode_texts(docs, check=True).withColumn("n_tokens", F.size("piece_ids").cast("long"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page the text of its article and the number of its characters."""
+    pages = spark.read.parquet(table_path(data_dir, "pages"))
+    return main_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
