@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, main_text, near_duplicates, pieces, quality, secret_scan, token_lengths, toxicity
+from kvartal.llm import decontaminate, main_text, near_duplicates, personal_data, pieces, quality, secret_scan, token_lengths, toxicity
 from kvartal.sources.tables import table_path
 
 
@@ -87,3 +87,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page the text of its article and the number of its characters."""
     pages = spark.read.parquet(table_path(data_dir, "pages"))
     return main_text.main_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document the email and IP addresses, card and phone numbers in its text, plain or disguised."""
+    docs = documents(spark, data_dir)
+    found = personal_data.find_personal_data(docs, personal_data.train_on(docs))
+    return _span_report(found, personal_data.KINDS)
