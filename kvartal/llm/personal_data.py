@@ -140,25 +140,38 @@ def tagged_spans(tags: np.ndarray) -> list[Span]:
     return [(int(s), int(min(ends[np.searchsorted(ends, s, side="right")], n)), KINDS[kind[s] - 1]) for s, n in zip(new, starts_after, strict=True)]
 
 
-def all_spans(text: str, tags: np.ndarray) -> list[Span]:
-    """The plain spans, and the tagged ones that touch none of them, by start and then kind."""
+def all_spans(text: str, tags: np.ndarray) -> list[tuple[int, int, str, bool]]:
+    """The plain spans, and the tagged ones that touch none of them, each with whether it is plain, by start and then kind."""
     plain = plain_spans(text)
     covered = np.zeros(len(text) + 1, bool)
     for start, end, _ in plain:
         covered[start:end] = True
-    more = [(s, e, k) for s, e, k in tagged_spans(tags) if not covered[s:e].any() and holds(k, text[s:e])]
-    return sorted(plain + more, key=lambda x: (x[0], KINDS.index(x[2])))
+    more = [(s, e, k, False) for s, e, k in tagged_spans(tags) if not covered[s:e].any() and holds(k, text[s:e])]
+    return sorted([(*x, True) for x in plain] + more, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
 def train_on(docs: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS) -> Tagger:
-    """A tagger trained on invented values within the style of `sample` texts, chosen by their hash."""
+    """A tagger trained on invented values within the style of `sample` texts, chosen by their hash.
+
+    The training runs in one task, where numpy keeps to the cores of the task.
+    """
     some = docs.filter(F.length(text) > 0).select(F.substring(text, 1, 20_000).alias("text")).orderBy(F.xxhash64("text"), "text").limit(sample)
-    return train([r["text"] for r in some.collect()])
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = [t for batch in batches for t in batch.column("text").to_pylist()]
+        for name, weight in train(texts).weights.items():
+            columns = [pa.array([name]), pa.array([list(weight.shape)], pa.list_(pa.int64())), pa.array([weight.astype("<f4").tobytes()])]
+            yield pa.RecordBatch.from_arrays(columns, ["name", "shape", "weight"])
+
+    tagger = Tagger(1 + 2 * len(KINDS))
+    for row in some.coalesce(1).mapInArrow(fit, "name string, shape array<long>, weight binary").collect():
+        tagger.weights[row["name"]] = np.frombuffer(row["weight"], "<f4").reshape(row["shape"])
+    return tagger
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document its id and `spans`, an array of (start, end, kind) in code points."""
-    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
+    """Per document its id and `spans`, an array of (start, end, kind, plain) in code points."""
+    span = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("plain", pa.bool_())]))
     marks = byte_set(b"0123456789@")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +184,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, id: str = "doc_id", text
             tags = tagger.tag(texts, [np.array([m.start() for m in MARKS.finditer(t)]) for t in texts])
             found: list[list[dict]] = [[] for _ in range(part.num_rows)]
             for i, t, tagged in zip(some, texts, tags, strict=True):
-                found[i] = [{"start": s, "end": e, "kind": k} for s, e, k in all_spans(t, tagged)]
+                found[i] = [{"start": s, "end": e, "kind": k, "plain": p} for s, e, k, p in all_spans(t, tagged)]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(found, span)], ["id", "spans"])
 
     kind = docs.schema[id].dataType.simpleString()
     narrow = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    return narrow.mapInArrow(scan, f"id {kind}, spans array<struct<start:int,end:int,kind:string>>").withColumnRenamed("id", id)
+    return narrow.mapInArrow(scan, f"id {kind}, spans array<struct<start:int,end:int,kind:string,plain:boolean>>").withColumnRenamed("id", id)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, main_text, near_duplicates, personal_data, pieces, quality, secret_scan, token_lengths, toxicity
+from kvartal.llm import decontaminate, main_text, near_duplicates, passages, personal_data, pieces, quality, secret_scan, token_lengths, toxicity
 from kvartal.sources.tables import table_path
 
 
@@ -18,9 +20,9 @@ def _spans(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def _span_report(found: DataFrame, base: tuple[str, ...]) -> DataFrame:
-    """Counts of the `base` kinds, the digest of their spans, and all spans as text."""
-    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
+def _span_report(found: DataFrame, base: tuple[str, ...], plain: Callable[[Column], Column] = lambda span: F.lit(True)) -> DataFrame:
+    """Counts of the `plain` spans of the `base` kinds, the digest of these spans, and all spans as text."""
+    of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds) & plain(s))
     return found.select(
         "doc_id",
         *[F.size(of([kind])).cast("long").alias(f"n_{kind}") for kind in base],
@@ -93,4 +95,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the email and IP addresses, card and phone numbers in its text, plain or disguised."""
     docs = documents(spark, data_dir)
     found = personal_data.find_personal_data(docs, personal_data.train_on(docs))
-    return _span_report(found, personal_data.KINDS)
+    return _span_report(found, personal_data.KINDS, lambda span: span["plain"])
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of fifty words or more that stand in another document too, with one document that shares them."""
+    return passages.repeated_passages(documents(spark, data_dir))
