@@ -21,7 +21,6 @@ SITE_A_MARKER = "/d/obyavlenie/"
 SITE_B_MARKER = "/property-info/"
 MAX_PAGES = 25
 MAX_CANDIDATES = 500
-DESCRIPTION_LIMIT = 2000
 STATE_DESCRIPTION_LIMIT = 1000
 
 STATE_SCHEMA = (
@@ -398,7 +397,7 @@ def with_description(df: DataFrame) -> DataFrame:
     no_block = "NOT exists(els, x -> x.pos > e.pos AND x.pos <= e.last AND x.tag IN ('nav', 'ul', 'ol', 'table'))"
     blocks = (
         "filter(els, e -> e.tag IN ('div', 'section', 'article', 'p') AND char_length(e.text_sp) > 60 "
-        f"AND char_length(e.text_sp) < 5000 AND NOT substring(e.text_sp, 1, 50) RLIKE {price_like} AND {no_block})"
+        f"AND NOT substring(e.text_sp, 1, 50) RLIKE {price_like} AND {no_block})"
     )
     s1 = stage(
         df,
@@ -414,7 +413,7 @@ def with_description(df: DataFrame) -> DataFrame:
         "coalesce(CASE WHEN char_length(_d1) > 20 THEN _d1 END, "
         "CASE WHEN char_length(_d2) > 20 THEN _d2 END, _d3, _d4, _d5)"
     )
-    return stage(s1, {"_page_description": f"substring({pick}, 1, {DESCRIPTION_LIMIT})"})
+    return stage(s1, {"_page_description": pick})
 
 
 def normalize_place_sql(x: str) -> str:
@@ -434,7 +433,7 @@ def _fold(c: str) -> str:
 def with_breadcrumb(df: DataFrame) -> DataFrame:
     """Region and district from the first breadcrumb list with a known region or two crumbs."""
     regions = Q.in_list("lower(t)", V.SITE_A_REGIONS)
-    crumbs = "transform(filter(els, x -> x.pos > c.pos AND x.pos <= c.last AND x.tag = 'li'), x -> x.text)"
+    crumbs = "transform(filter(els, x -> x.pos > c.pos AND x.pos <= c.last AND x.tag = 'a'), x -> x.text)"
     named = f"filter(transform({crumbs}, t -> {normalize_place_sql('t')}), t -> t IS NOT NULL)"
     lists = f"filter(transform(filter(els, c -> c.tag IN ('nav', 'ol', 'ul')), c -> {named}), n -> size(n) >= 2 OR exists(n, t -> {regions}))"
     s1 = stage(df, {"_crumbs": f"try_element_at({lists}, 1)"})
@@ -471,7 +470,7 @@ def extract_site_a(els_pages: DataFrame) -> DataFrame:
             "_district_st": normalize_place_sql("coalesce(nullif(_ad.location.district.name, ''), _ad.location.city.name)"),
             "_state_price": STATE_PRICE,
             "_state_currency": STATE_CURRENCY,
-            "_state_description": f"nullif(substring({strip('_ad.description')}, 1, {STATE_DESCRIPTION_LIMIT}), '')",
+            "_state_description": f"nullif({strip('_ad.description')}, '')",
         },
     )
     loc_missing = F.col("_region_st").isNull() | F.col("_district_st").isNull()
@@ -485,7 +484,7 @@ def extract_site_a(els_pages: DataFrame) -> DataFrame:
         "source": F.lit(SITE_A),
         **fields,
         "region": F.when(use_crumb, F.col("_crumb_region")).otherwise(F.col("_region_st")),
-        "district": F.when(use_crumb, F.col("_crumb_district")).otherwise(F.col("_district_st")),
+        "district": F.when(use_crumb, F.coalesce("_crumb_district", "_district_st")).otherwise(F.col("_district_st")),
         "amenities": F.col("_page_amenities"),
         "nearby": F.col("_page_nearby"),
         "negotiable": F.col("_negotiable"),
@@ -518,6 +517,13 @@ def iso_date_sql(x: str) -> str:
     return f"date_format({d}, 'dd/MM/yyyy')"
 
 
+def uzbek_date_sql(x: str) -> str:
+    """A date like `5 may 2026`, with an Uzbek month name, as dd/MM/yyyy."""
+    part = lambda n: f"regexp_extract(lower({x}), '([0-9]{{1,2}})[ -]+([a-z]+),? +([0-9]{{4}})', {n})"
+    month = Q.map_get(part(2), {k: str(v) for k, v in V.SITE_B_MONTHS.items()})
+    return f"date_format(try_to_date(concat_ws('-', {part(3)}, {month}, {part(1)}), 'yyyy-M-d'), 'dd/MM/yyyy')"
+
+
 def json_ld_fields(els_pages: DataFrame) -> DataFrame:
     """Description, posting date, offer price and currency, raw region and locality of site B pages."""
     ld = with_json_ld(els_pages).filter(F.col("_ld").isNotNull())
@@ -651,7 +657,7 @@ def extract_site_b(els_pages: DataFrame, apartments_only: bool = True) -> DataFr
         "nearby": F.col("_near"),
         "price": F.expr(f"CASE WHEN {offer} THEN _ld_price ELSE {site_b_number('_bprice_text')} END"),
         "currency": F.expr(f"CASE WHEN {offer} THEN coalesce(_ld.offers.priceCurrency, {page_cur}) ELSE {page_cur} END"),
-        "published_date": F.expr(iso_date_sql("_ld.datePosted")),
+        "published_date": F.expr(f"coalesce({iso_date_sql('_ld.datePosted')}, {uzbek_date_sql('_ld.datePosted')})"),
         "description": F.expr("coalesce(nullif(_ld.description, ''), _meta_desc)"),
         "date_scraped": F.date_format("_as_of", "yyyy-MM-dd"),
         "url": F.col("url"),

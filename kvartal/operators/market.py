@@ -401,3 +401,37 @@ def price_by_region_and_rooms(sales: DataFrame, rooms_max: int = 6) -> DataFrame
         F.col("region").isNotNull() & F.col("rooms").between(1, rooms_max) & F.col("price_per_sqr").isNotNull()
     )
     return group_quantiles(rows, ["region", "rooms"], "price_per_sqr", {"median_price_per_sqr": 0.5})
+
+
+def value_for_money(sales: DataFrame) -> DataFrame:
+    """Each sale's price per m² against its district's median, and its rank there, cheapest first.
+
+    Ranks are counted over the distinct prices of a district, not its listings.
+    """
+    rows = sales.filter(F.col("district").isNotNull() & F.col("price_per_sqr").isNotNull()).select(
+        "listing_id", "region", "district", "price_per_sqr"
+    )
+    medians = group_quantiles(rows, ["district"], "price_per_sqr", {"district_median": 0.5}, count_name="district_listings")
+    lower = Window.partitionBy("district").orderBy("price_per_sqr").rowsBetween(Window.unboundedPreceding, -1)
+    prices = rows.groupBy("district", "price_per_sqr").agg(F.count(F.lit(1)).alias("_n"))
+    ranks = prices.select("district", "price_per_sqr", (F.coalesce(F.sum("_n").over(lower), F.lit(0)) + 1).cast("int").alias("district_rank"))
+    return rows.join(ranks, ["district", "price_per_sqr"]).join(medians, "district").select(
+        "listing_id",
+        "region",
+        "district",
+        "price_per_sqr",
+        "district_median",
+        "district_listings",
+        (F.col("price_per_sqr") / F.col("district_median")).alias("ratio"),
+        "district_rank",
+    )
+
+
+def seller_activity(listings: DataFrame) -> DataFrame:
+    """Listings per seller type and region, with the shares that negotiate the price and charge commission."""
+    known = listings.filter(F.col("seller_type").isNotNull() & F.col("region").isNotNull())
+    return known.groupBy("seller_type", "region").agg(
+        F.count(F.lit(1)).alias("listings"),
+        (100 * F.avg("negotiable")).alias("negotiable_share"),
+        (100 * F.avg("commission")).alias("commission_share"),
+    )

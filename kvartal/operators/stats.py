@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kvartal.plans.storage import materialize
+
 WHISKER_K = 1.5
 
 
@@ -151,7 +153,8 @@ def group_quantiles(
     groups = list(groups)
     vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     pairs = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = pairs.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id())
+    # Stored once: the range boundaries are sampled, so a second evaluation could place values differently.
+    ranged = materialize(pairs.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()), "ranked-values")
     within = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_cum", F.sum("_c").over(within))
     totals = local.groupBy("_pid", *groups).agg(F.sum("_c").alias("_ptot"))

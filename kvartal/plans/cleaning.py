@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from kvartal import schemas as S
@@ -19,6 +19,16 @@ from kvartal.operators import clean as C
 
 TableFn = Callable[[DataFrame], DataFrame]
 
+BASIC_STEPS: list[TableFn] = [
+    C.drop_sparse_columns,
+    C.drop_exact_duplicates,
+    C.dedupe_by_id,
+    C.drop_missing_price,
+    C.price_in_usd,
+    C.clean_housing_type,
+    C.filter_rooms,
+]
+
 
 def basic_etl(log: DataFrame, steps: Sequence[TableFn] | None = None) -> DataFrame:
     """The short cleaning job: a fold of table functions over the log.
@@ -27,22 +37,29 @@ def basic_etl(log: DataFrame, steps: Sequence[TableFn] | None = None) -> DataFra
     housing whitelist, fewer than seven rooms. Ids are deduplicated before null
     prices are dropped, so a listing whose first row has no price is lost.
     """
-    if steps is None:
-        steps = [
-            C.drop_sparse_columns,
-            C.drop_exact_duplicates,
-            C.dedupe_by_id,
-            C.drop_missing_price,
-            C.price_in_usd,
-            C.clean_housing_type,
-            C.filter_rooms,
-        ]
     df = log
-    for step in steps:
+    for step in steps or BASIC_STEPS:
         df = df.transform(step)
     return df
 
 
+def counted_etl(log: DataFrame) -> tuple[DataFrame, list[tuple[str, Observation]]]:
+    """basic_etl, observing the rows of the log and those that each step leaves.
+
+    The counts are there once the table has been computed.
+    """
+    counts: list[tuple[str, Observation]] = []
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        counts.append((name, Observation(name)))
+        return df.observe(counts[-1][1], F.count(F.lit(1)).alias("rows"))
+
+    df = counted(log, "log")
+    for step in BASIC_STEPS:
+        df = counted(df.transform(step), step.__name__)
+    return df, counts
+
+
 def basic_etl_table(log: DataFrame) -> DataFrame:
     """basic_etl, with the exact-duplicate pass folded into the id pass."""
     df = C.drop_sparse_columns(log)

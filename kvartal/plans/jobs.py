@@ -19,7 +19,7 @@ from kvartal.operators import profile as P
 from kvartal.operators import warehouse as W
 from kvartal.operators.ingest import known_ids
 from kvartal.plans import cleaning as PL
-from kvartal.plans.storage import materialize, work_dir
+from kvartal.plans.storage import materialize, path_exists, work_dir
 from kvartal.sources.tables import (
     log_from_dir,
     read_location_dim,
@@ -40,8 +40,17 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def basic_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short cleaning job: sparse columns, duplicates, null prices, USD, housing, rooms."""
-    return PL.basic_etl_table(log_from_dir(spark, data_dir))
+    """Short cleaning job: sparse columns, duplicates, null prices, USD, housing, rooms.
+
+    The rows before and after each step are written next to the cleaned table.
+    """
+    counted, counts = PL.counted_etl(log_from_dir(spark, data_dir))
+    clean = materialize(counted, "basic_etl")
+    rows = [c.get["rows"] for _, c in counts]
+    steps = [(i, name, before, after) for i, ((name, _), before, after) in enumerate(zip(counts[1:], rows, rows[1:], strict=False), 1)]
+    audit = spark.createDataFrame(steps, "step int, name string, rows_before long, rows_after long")
+    materialize(audit, "basic_etl_steps")
+    return clean
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,42 +82,79 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- warehouse ----------------------------------------------------------------
 
 
-def _dims(spark: SparkSession, data_dir: str, view: DataFrame) -> tuple[DataFrame, DataFrame]:
-    loc = W.location_dim_load(view, read_location_dim(spark, table_path(data_dir, "location_dim_current")))
-    prop = W.property_dim_load(view, read_property_dim(spark, table_path(data_dir, "property_dim_current")))
-    return materialize(loc, "location_dim"), materialize(prop, "property_dim")
-
-
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse view, written once: the star loads read it several times."""
     return materialize(C.warehouse_view(_clean(spark, data_dir)), "warehouse_view")
 
 
-def location_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = C.warehouse_view(_clean(spark, data_dir))
-    return W.location_dim_load(view, read_location_dim(spark, table_path(data_dir, "location_dim_current")))
+def _load_dimension(spark: SparkSession, view: DataFrame, name: str, current: DataFrame, warehouse: str) -> DataFrame:
+    """Create the stored dimension from `current` if missing, append the view's new members, return all of it."""
+    path = f"{warehouse}/{name}"
+    if not path_exists(spark, path):
+        current.write.parquet(path)
+    stored = spark.read.schema(current.schema).parquet(path)
+    load = W.location_dim_load if name == "location_dim" else W.property_dim_load
+    W.append_new(load(view, stored), path, W.STAR_KEYS[name])
+    return spark.read.schema(current.schema).parquet(path)
+
+
+def _load_location(spark: SparkSession, data_dir: str, view: DataFrame, warehouse: str) -> DataFrame:
+    current = read_location_dim(spark, table_path(data_dir, "location_dim_current"))
+    return _load_dimension(spark, view, "location_dim", current, warehouse)
+
+
+def _load_property(spark: SparkSession, data_dir: str, view: DataFrame, warehouse: str) -> DataFrame:
+    current = read_property_dim(spark, table_path(data_dir, "property_dim_current"))
+    return _load_dimension(spark, view, "property_dim", current, warehouse)
+
+
+def _load_fact(spark: SparkSession, data_dir: str, view: DataFrame, warehouse: str) -> DataFrame:
+    location, prop = _load_location(spark, data_dir, view, warehouse), _load_property(spark, data_dir, view, warehouse)
+    fact = W.listing_fact(view, prop, location)
+    W.append_new(fact, f"{warehouse}/listing_fact", W.STAR_KEYS["listing_fact"])
+    return spark.read.schema(fact.schema).parquet(f"{warehouse}/listing_fact")
+
 
+def _load_attributes(spark: SparkSession, view: DataFrame, warehouse: str) -> DataFrame:
+    attributes = W.listing_attributes(view)
+    W.append_new(attributes, f"{warehouse}/listing_attributes", W.STAR_KEYS["listing_attributes"])
+    return spark.read.schema(attributes.schema).parquet(f"{warehouse}/listing_attributes")
 
-def property_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = C.warehouse_view(_clean(spark, data_dir))
-    return W.property_dim_load(view, read_property_dim(spark, table_path(data_dir, "property_dim_current")))
 
+def location_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append new (region, district) pairs to the location dimension under `warehouse` and return the dimension.
 
-def listing_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _view(spark, data_dir)
-    loc, prop = _dims(spark, data_dir, view)
-    return W.listing_fact(view, prop, loc)
+    This and the other loads write to the folder `warehouse`, by default a fresh
+    run folder, and create their tables there if missing. A second load of the
+    same listings appends nothing.
+    """
+    return _load_location(spark, data_dir, _view(spark, data_dir), warehouse or work_dir(spark, "warehouse"))
+
+
+def property_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Append new attribute combinations to the property dimension and return the dimension."""
+    return _load_property(spark, data_dir, _view(spark, data_dir), warehouse or work_dir(spark, "warehouse"))
 
 
-def listing_attributes_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return W.listing_attributes(C.warehouse_view(_clean(spark, data_dir)))
+def listing_fact_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load both dimensions, then append listings not stored yet to the fact table and return it."""
+    return _load_fact(spark, data_dir, _view(spark, data_dir), warehouse or work_dir(spark, "warehouse"))
+
+
+def listing_attributes_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the fact table, then append the flags of listings not stored yet and return the attribute table."""
+    view, target = _view(spark, data_dir), warehouse or work_dir(spark, "warehouse")
+    _load_fact(spark, data_dir, view, target)
+    return _load_attributes(spark, view, target)
 
 
 def warehouse_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    view = _view(spark, data_dir)
-    loc, prop = _dims(spark, data_dir, view)
-    fact = materialize(W.listing_fact(view, prop, loc), "listing_fact")
-    return W.constraint_violations(loc, prop, fact, W.listing_attributes(view))
+    """Load the whole star schema into a fresh folder and count what breaks its constraints."""
+    view, target = _view(spark, data_dir), work_dir(spark, "warehouse")
+    fact = _load_fact(spark, data_dir, view, target)
+    location = read_location_dim(spark, f"{target}/location_dim")
+    prop = read_property_dim(spark, f"{target}/property_dim")
+    return W.constraint_violations(location, prop, fact, _load_attributes(spark, view, target), view)
 
 
 # ---- value maps and log jobs ---------------------------------------------------
@@ -324,3 +370,15 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_by_region_and_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median sale price per m2 per region and room count."""
     return M.price_by_region_and_rooms(_sales(spark, data_dir))
+
+
+def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.price_change_log(log_from_dir(spark, data_dir))
+
+
+def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.value_for_money(_sales(spark, data_dir))
+
+
+def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.seller_activity(_clean(spark, data_dir))

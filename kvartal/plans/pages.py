@@ -14,8 +14,9 @@ from kvartal import schemas as S
 from kvartal.operators import extract as X
 from kvartal.operators.html import page_elements
 from kvartal.operators.ingest import SITE_A, SITE_B, known_ids, site_a_url_id, site_b_url_id, url_id
-from kvartal.plans.storage import materialize
-from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir
+from kvartal.plans.storage import materialize, path_exists, work_dir
+from kvartal.sources.csv import append_listings
+from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir, read_listing_log
 
 
 def parsed_pages(pages: DataFrame, source: str | None = None, kind: str | None = None) -> DataFrame:
@@ -191,7 +192,8 @@ def consecutive_ids(df: DataFrame, order: str, start) -> DataFrame:
     per-partition count table (one row per partition, so bounded by the
     partition count, not the data).
     """
-    parted = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id())
+    # Stored once: the range boundaries are sampled, so a second evaluation could place rows differently.
+    parted = materialize(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "numbered-rows")
     local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -228,8 +230,21 @@ def ingest_batch(pages: DataFrame, store: DataFrame) -> DataFrame:
     return consecutive_ids(records, "page_id", top).select(*S.LOG_COLUMNS)
 
 
-def ingest_crawl_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_batch(pages_from_dir(spark, data_dir), log_from_dir(spark, data_dir))
+def ingest_crawl_batch(spark: SparkSession, data_dir: str, appended_path: str | None = None) -> DataFrame:
+    """Append the folder's new pages to the listing store and return the rows appended.
+
+    The store is the folder's log plus what stands at `appended_path` (a fresh
+    run folder by default), where new rows go. A second run over the same pages
+    appends nothing.
+    """
+    path = appended_path or f"{work_dir(spark, 'ingest_crawl_batch')}/appended"
+    store = log_from_dir(spark, data_dir)
+    if path_exists(spark, path):
+        store = store.unionByName(read_listing_log(spark, path))
+    top = store.agg(F.coalesce(F.max("ingest_seq"), F.lit(-1))).first()[0]
+    if not append_listings(ingest_batch(pages_from_dir(spark, data_dir), store), path):
+        return spark.createDataFrame([], S.LOG_SCHEMA)
+    return read_listing_log(spark, path).filter(F.col("ingest_seq") > top)
 
 
 def append_crawl_batch(spark: SparkSession, pages: DataFrame, store_path: str) -> int:
@@ -240,10 +255,6 @@ def append_crawl_batch(spark: SparkSession, pages: DataFrame, store_path: str) -
     writes nothing, and re-running over the same pages appends nothing.
     Returns the number of rows appended.
     """
-    from kvartal.sources.csv import append_listings
-    from kvartal.sources.tables import read_listing_log
-    from kvartal.streaming.dedupe import path_exists
-
     if path_exists(spark, store_path):
         store = read_listing_log(spark, store_path)
         store.limit(1).collect()

@@ -21,6 +21,12 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/kvartal/{job}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once to a fresh folder under the checkpoint folder and read it back."""
     spark = df.sparkSession
