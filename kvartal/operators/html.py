@@ -151,16 +151,21 @@ class _Tree(HTMLParser):
             return
         self._add("#text", None, data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip sections the base parser refuses or finds no end of up to the next '>', as browsers do."""
+        try:
+            end = super().parse_marked_section(i, report)
+        except AssertionError:
+            end = -1
+        return end if end >= 0 else self.parse_bogus_comment(i, report)
+
 
 def parse_nodes(html: str | None) -> list[dict]:
     """Parse one page into its node list (see the module docstring)."""
     tree = _Tree()
     if html:
-        try:
-            tree.feed(html)
-            tree.close()
-        except Exception:
-            pass
+        tree.feed(html)
+        tree.close()
     nodes = tree.nodes
     n = len(nodes)
     children: list[list[int]] = [[] for _ in range(n)]

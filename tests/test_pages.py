@@ -89,6 +89,13 @@ SITE_B_PAGE = (
 )
 
 
+def test_page_is_read_on_after_odd_declarations():
+    # Broken declarations made up for the test.
+    for odd in ("<![foo[x]]>", "<![ x]>", "<![]>", "<![if x>", "<![CDATA[x>", "<![endif]>", "<!x>"):
+        texts = [n["text"] for n in parse_nodes(f"<p>a</p>{odd}<p>b</p>") if n["tag"] == "p"]
+        assert texts == ["a", "b"], odd
+
+
 def test_parser_closes_paragraphs_and_skips_script_text():
     nodes = parse_nodes("<p>one<div>two</div><script>var a='</p>';</script><p>three")
     ps = [n for n in nodes if n["tag"] == "p"]
