@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kvartal.llm import decontaminate, main_text, near_duplicates, passages, personal_data, pieces, quality, secret_scan, token_lengths, toxicity
+from kvartal.llm import decontaminate, main_text, near_duplicates, passages, personal_data, pieces, quality, secret_scan, token_lengths, top_matches, toxicity, whitening
+from kvartal.llm.vectors import grid_points
 from kvartal.sources.tables import table_path
 
 
@@ -101,3 +102,21 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of fifty words or more that stand in another document too, with one document that shares them."""
     return passages.repeated_passages(documents(spark, data_dir))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding on the 32 strongest principal components, scaled to variance one, one row per component."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    points = vectors.select("vec_id", grid_points(F.col("embedding"), 64, 1_000_000).alias("points"))
+    found = whitening.whiten(points)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    found = found.select("vec_id", "n", "deviation", "identity_error", parts)
+    component = (F.col("at") + 1).cast("int").alias("component")
+    return found.select("vec_id", component, "n", "deviation", "part.whitened", "part.explained", "identity_error")
+
+
+def embedding_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner products."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    points = vectors.select("vec_id", grid_points(F.col("embedding"), 256).alias("points"))
+    return top_matches.top_matches(points, points.filter(F.col("vec_id") % 50 == 0))
