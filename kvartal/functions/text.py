@@ -107,5 +107,6 @@ def translate_letters(value: Column, mapping: dict[str, str]) -> Column:
 
 
 def nan_to_null(c: str | Column) -> Column:
+    """A number, or null for NaN. Being a product, it lets filters for non-null values reach the scan."""
     cc = col_of(c)
-    return F.when(~F.isnan(cc), cc)
+    return cc * F.when(~F.isnan(cc), F.lit(1.0))

@@ -17,6 +17,7 @@ from kvartal import schemas as S
 from kvartal.functions import vocab as V
 from kvartal.functions import sqltext as Q
 from kvartal.functions.text import _CASED, round_half_even
+from kvartal.operators.stats import exact_quantiles
 
 USD_RATE = 12700
 RENT_MAX_PRICE = 2000
@@ -31,8 +32,10 @@ AS_OF_YEAR = 2026
 OLDEST_YEAR = 1900
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq", keep: Column | None = None) -> DataFrame:
-    """One row per key (nulls form one group): the row with the lowest `order`.
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: str = "ingest_seq", keep: Column | None = None, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One row per key (nulls form one group): the row with the lowest `order`, or its `columns`.
 
     A partial min_by aggregate runs before the shuffle, so hot keys are reduced
     to one row per map task before they move. With `keep`, only rows where it
@@ -40,11 +43,9 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq", ke
     keys with no such row disappear: a filter applied inside the aggregate, so
     it is evaluated once and never pushed below expensive projections.
     """
-    cols = df.columns
-    if keep is None:
-        agg = F.expr(f"min_by(struct(*), {Q.ident(order)})")
-    else:
-        agg = F.min_by(F.struct(*[F.col(Q.ident(c)) for c in cols]), F.when(keep, F.col(Q.ident(order))))
+    packed = F.struct(*[F.col(Q.ident(c)) for c in columns or df.columns])
+    place = F.col(Q.ident(order))
+    agg = F.min_by(packed, place if keep is None else F.when(keep, place))
     out = df.groupBy(*keys).agg(agg.alias("_first"))
     if keep is not None:
         out = out.filter(F.col("_first").isNotNull())
@@ -140,9 +141,9 @@ def drop_price_outliers(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFr
     return df.filter(within_price_cap(cap))
 
 
-def dedupe_within_cap(df: DataFrame, cap: float = MAX_PRICE_PER_SQR) -> DataFrame:
+def dedupe_within_cap(df: DataFrame, cap: float = MAX_PRICE_PER_SQR, columns: Sequence[str] | None = None) -> DataFrame:
     """Price cap and keep-first in one aggregate: the earliest row per listing_id among rows within the cap."""
-    return keep_first(df, ["listing_id"], keep=within_price_cap(cap))
+    return keep_first(df, ["listing_id"], keep=within_price_cap(cap), columns=columns)
 
 
 def dedupe_by_id(df: DataFrame) -> DataFrame:
@@ -222,23 +223,25 @@ def filter_rooms(df: DataFrame, below: int = ROOMS_BELOW) -> DataFrame:
     return df.filter(F.col("rooms") < below)
 
 
+def area_fence(df: DataFrame, k: float = AREA_K, minimum: float = AREA_MIN) -> dict[str, float | None]:
+    """The exact interpolated quartiles of total area and the fences; all None if no area is known."""
+    q1, q3 = exact_quantiles(df, "total_area_m2", [0.25, 0.75])
+    if q1 is None:
+        return dict.fromkeys(["q1", "q3", "iqr", "lower", "upper", "applied_lower"])
+    lower, upper = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+    return {"q1": q1, "q3": q3, "iqr": q3 - q1, "lower": lower, "upper": upper, "applied_lower": max(lower, minimum)}
+
+
 def area_bounds(df: DataFrame, k: float = AREA_K, minimum: float = AREA_MIN) -> DataFrame:
-    """One-row table of the exact interpolated quartiles of total area and the fences."""
-    # One global group: Spark's percentile merges the distinct area values in one
-    # task, a set bounded by the area resolution (tenths of m2 in practice), and
-    # it keeps the fence a cheap scalar subquery that reuses the dedupe exchange.
-    q = df.filter(F.col("total_area_m2").isNotNull()).agg(
-        F.percentile(F.col("total_area_m2"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
-    )
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return q.select(
-        q1.alias("q1"),
-        q3.alias("q3"),
-        (q3 - q1).alias("iqr"),
-        (q1 - F.lit(k) * (q3 - q1)).alias("lower"),
-        (q3 + F.lit(k) * (q3 - q1)).alias("upper"),
-        F.greatest(q1 - F.lit(k) * (q3 - q1), F.lit(minimum)).alias("applied_lower"),
-    )
+    """One-row table of `area_fence`."""
+    fence = area_fence(df, k, minimum)
+    return df.sparkSession.range(1).select(*[F.lit(v).cast("double").alias(name) for name, v in fence.items()])
+
+
+def within_area(lower: float | None, maximum: float = AREA_MAX) -> Column:
+    """Whether the area is known and between the bounds."""
+    a = F.col("total_area_m2")
+    return F.coalesce((a >= F.lit(lower)) & (a <= F.lit(float(maximum))), F.lit(False))
 
 
 def filter_area(
@@ -246,11 +249,10 @@ def filter_area(
 ) -> DataFrame:
     """Drop null areas, then keep max(q1 - k*IQR, minimum) <= area <= maximum.
 
-    The lower bound is a scalar subquery over the same rows, evaluated once.
+    The quartiles are computed at once, over the same rows, so `df` should be cheap to read.
     """
-    lower = area_bounds(df, k, minimum).select("applied_lower").scalar()
-    a = F.col("total_area_m2")
-    return df.filter(a.isNotNull() & (a >= lower) & (a <= F.lit(float(maximum))))
+    lower = area_fence(df, k, minimum)["applied_lower"]
+    return df.filter(F.col("total_area_m2").between(lower, float(maximum)))
 
 
 def filter_floors(df: DataFrame, below: int = FLOORS_BELOW) -> DataFrame:
@@ -314,17 +316,14 @@ def multi_hot_exprs(items: str, prefix: str, tags: Sequence[str]) -> dict[str, C
 
 
 def tag_flags(df: DataFrame) -> DataFrame:
-    """Amenity and nearby flags; the item arrays are computed once, then probed per tag."""
-    cols = df.columns
-    with_items = df.select(
-        "*",
-        F.expr(tag_items_sql("amenities")).alias("_amenity_items"),
-        F.expr(tag_items_sql("nearby", S.NEARBY_WHITELIST)).alias("_nearby_items"),
-    )
-    flags = {}
-    flags.update(multi_hot_exprs("_amenity_items", "amenity", S.AMENITY_TAGS))
-    flags.update(multi_hot_exprs("_nearby_items", "nearby", S.NEARBY_TAGS))
-    return with_items.select(*cols, *[e.alias(n) for n, e in flags.items()])
+    """Amenity and nearby flags, for the lists that `df` has; each list is split once, then probed per tag."""
+    kinds = {"amenities": ("amenity", S.AMENITY_TAGS, None), "nearby": ("nearby", S.NEARBY_TAGS, S.NEARBY_WHITELIST)}
+    items, flags = {}, {}
+    for column in [c for c in kinds if c in df.columns]:
+        prefix, tags, allowed = kinds[column]
+        items[f"_{column}_items"] = F.expr(tag_items_sql(column, allowed))
+        flags |= multi_hot_exprs(f"_{column}_items", prefix, tags)
+    return df.withColumns(items).withColumns(flags).drop(*items)
 
 
 def analysis_view(df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ running a window over listing-level rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,47 @@ def quantiles(v: Column, probs: Sequence[float]) -> Column:
     return F.percentile(v, F.array(*[F.lit(float(p)) for p in probs]))
 
 
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], accuracy: int = 10_000) -> list[float | None]:
+    """Exact, linearly interpolated quantiles of one column as numbers; None for a column without values.
+
+    A sketch brackets each quantile first. The second pass counts the values
+    inside the brackets one by one and those between them as a whole, so only a
+    few ten-thousandths of the distinct values ever leave their tasks.
+    """
+    v = df.select(F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
+    margin = 2 / accuracy
+    while True:
+        edges = [max(0.0, p - margin) for p in sorted(probs)], [min(1.0, p + margin) for p in sorted(probs)]
+        n, low, high = v.agg(F.count("v"), *[F.percentile_approx("v", e, accuracy) for e in edges]).first()
+        if not n:
+            return [None for _ in probs]
+        inside = F.array_max(F.array(*[F.col("v").between(a, b) for a, b in zip(low, high, strict=True)]))
+        passed = F.aggregate(F.array(*[(F.col("v") > b).cast("int") for b in high]), F.lit(0), lambda a, b: a + b)
+        parts = v.groupBy(passed.alias("passed"), F.when(inside, F.col("v")).alias("inside"))
+        rows = parts.agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        ends: dict[int, float] = {}
+        before = 0
+        for r in sorted(rows, key=lambda r: r["low"]):
+            ends |= {before: r["low"], before + r["n"] - 1: r["high"]}
+            before += r["n"]
+            # A value that repeats stands at all places from its first to its last.
+            if r["low"] == r["high"]:
+                ends |= {i: r["low"] for p in probs for i in places(p, n) if before - r["n"] <= i < before}
+        if all(i in ends for p in probs for i in places(p, n)):
+            return [interpolated(p * (n - 1), *[ends[i] for i in places(p, n)]) for p in probs]
+        margin *= 4
+
+
+def places(p: float, n: int) -> tuple[int, int]:
+    """0-based places, among n sorted values, of the two values around a quantile."""
+    return math.floor(p * (n - 1)), math.ceil(p * (n - 1))
+
+
+def interpolated(at: float, low: float, high: float) -> float:
+    lower, upper = math.floor(at), math.ceil(at)
+    return low if lower == upper or low == high else (upper - at) * low + (at - lower) * high
+
+
 def box_stats(
     df: DataFrame,
     groups: Sequence[str],

@@ -1,10 +1,10 @@
 """Composed cleaning jobs over the raw listing log.
 
-`clean_listings` is one lazy plan: a single shuffle on listing_id (partial
-min_by aggregation), a one-value scalar subquery for the area fence, and
-projections. The exact-duplicate pass is skipped there because keeping the
-first row per listing_id after row-local filters already removes every exact
-copy; `stage_audit` still counts it.
+`clean_listings` shuffles once, on listing_id (partial min_by aggregation), and
+writes what remains; the area fence and all later steps read those rows. The
+exact-duplicate pass is skipped there because keeping the first row per
+listing_id after row-local filters already removes every exact copy;
+`stage_audit` still counts it.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kvartal import schemas as S
 from kvartal.operators import clean as C
+from kvartal.plans.storage import materialize
 
 TableFn = Callable[[DataFrame], DataFrame]
 
@@ -81,49 +82,50 @@ def classified_rows(priced: DataFrame) -> DataFrame:
     return C.price_per_sqm(C.classify_listing_type(priced))
 
 
-def pre_area_rows(log: DataFrame, rate: float = C.USD_RATE, drop_exact: bool = False) -> DataFrame:
-    """The rows the full cleaning job holds just before its area filter.
+# Columns that the last steps derive, with what they need; all others keep their names.
+MADE_FROM = {"age": "build_year", **dict.fromkeys(S.AMENITY_FLAGS, "amenities"), **dict.fromkeys(S.NEARBY_FLAGS, "nearby")}
+FILTERED = ["rooms", "total_area_m2", "floor", "total_floors"]
 
-    After the keep-first aggregate, housing type, district and the sparse
-    columns are handled in one projection (a plan of few, wide steps).
+
+def pre_area_rows(
+    log: DataFrame, rate: float = C.USD_RATE, drop_exact: bool = False, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows the full cleaning job holds just before its area filter, or those of their `columns` it still needs.
+
+    After the keep-first aggregate, housing type and district are handled in
+    one projection. The metro flag is computed before it, so that descriptions
+    only move if they are asked for.
     """
-    df = C.dedupe_within_cap(classified_rows(priced_rows(log, rate, drop_exact)))
-    sparse = {"living_area_m2", "kitchen_area_m2"}
-    cols = [
-        C.clean_housing_type_expr("housing_type").alias("housing_type")
-        if c == "housing_type"
-        else C.clean_district_expr("district").alias("district")
-        if c == "district"
-        else F.col(c)
-        for c in df.columns
-        if c not in sparse
-    ]
-    return C.filter_rooms(df.select(*cols))
+    df = C.metro_mention(classified_rows(priced_rows(C.drop_sparse_columns(log), rate, drop_exact)))
+    if columns is not None:
+        columns = list(dict.fromkeys([*FILTERED, *[MADE_FROM.get(c, c) for c in columns]]))
+    df = C.dedupe_within_cap(df, columns=columns)
+    cleaned = {"housing_type": C.clean_housing_type_expr, "district": C.clean_district_expr}
+    return C.filter_rooms(df.withColumns({c: f(c) for c, f in cleaned.items() if c in df.columns}))
 
 
 def finish_clean(df: DataFrame, as_of_year: int = C.AS_OF_YEAR) -> DataFrame:
-    """Area and floor filters, then categories, age, metro flag and tag flags in two projections."""
+    """Area and floor filters, then categories, age and tag flags, as far as `df` has their columns."""
     df = C.filter_floors(C.filter_area(df))
-    y = F.col("build_year").cast("int")
-    derived = {
-        **{c: C.clean_category_expr(c) for c in ["building_type", "layout", "bathroom", "renovation"]},
-        "build_year": y,
-    }
-    extra = {
-        "age": F.when((y >= C.OLDEST_YEAR) & (y <= as_of_year), F.lit(as_of_year) - y),
-        "near_metro_mentioned": C.metro_mention_expr(),
-    }
-    df = df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns], *[e.alias(n) for n, e in extra.items()])
+    categories = [c for c in ("building_type", "layout", "bathroom", "renovation") if c in df.columns]
+    df = df.withColumns({c: C.clean_category_expr(c) for c in categories})
+    if "build_year" in df.columns:
+        df = C.building_age(df, as_of_year)
     return C.tag_flags(df)
 
 
-def clean_listings(log: DataFrame, as_of_year: int = C.AS_OF_YEAR, rate: float = C.USD_RATE) -> DataFrame:
-    """Full cleaning job: one row per surviving listing_id, all derived columns.
+def clean_listings(
+    log: DataFrame, as_of_year: int = C.AS_OF_YEAR, rate: float = C.USD_RATE, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Full cleaning job: one row per surviving listing_id, all derived columns or only `columns`.
 
-    The result carries every analysis and warehouse column (and description);
-    project it with `analysis_view` or `warehouse_view`.
+    All columns are those of the analysis and the warehouse view. Who needs a
+    few should name them: the log is then read and shuffled for these alone.
+    The deduplicated rows are written once, since the area filter needs their
+    quartiles first and callers often read the result several times.
     """
-    return finish_clean(pre_area_rows(log, rate), as_of_year)
+    clean = finish_clean(materialize(pre_area_rows(log, rate, columns=columns), "deduplicated-listings"), as_of_year)
+    return clean if columns is None else clean.select(*columns)
 
 
 def analysis_table(log: DataFrame, as_of_year: int = C.AS_OF_YEAR) -> DataFrame:
@@ -162,8 +164,6 @@ def stage_audit(log: DataFrame, rate: float = C.USD_RATE) -> DataFrame:
     combined min per record), and that narrow table of tags is written once;
     steps 4-7 then work on it alone. A single aggregate counts the tags.
     """
-    from kvartal.plans.storage import materialize
-
     firsts = log.groupBy(*S.RECORD_COLUMNS).agg(F.min("ingest_seq").alias("ingest_seq")).select(
         "ingest_seq", F.lit(True).alias("_kept1")
     )
@@ -191,9 +191,7 @@ def stage_audit(log: DataFrame, rate: float = C.USD_RATE) -> DataFrame:
             F.when(F.col("_first").isNull(), 4).when(~F.coalesce(F.col("rooms") < C.ROOMS_BELOW, F.lit(False)), 5),
         ),
     )
-    lower = C.area_bounds(tags.filter(F.col("_step").isNull())).select("applied_lower").scalar()
-    a = F.col("total_area_m2")
-    in_area = F.coalesce(a.isNotNull() & (a >= lower) & (a <= F.lit(C.AREA_MAX)), F.lit(False))
+    in_area = C.within_area(C.area_fence(tags.filter(F.col("_step").isNull()))["applied_lower"])
     floors_ok = F.coalesce((F.col("floor") < C.FLOORS_BELOW) & (F.col("total_floors") < C.FLOORS_BELOW), F.lit(False))
     tags = tags.withColumn("_step", F.coalesce(F.col("_step"), F.when(~in_area, 6).when(~floors_ok, 7).otherwise(8)))
     counts = tags.groupBy("_step").agg(F.count(F.lit(1)).alias("n"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kvartal import schemas as S
 from kvartal.operators import clean as C
 from kvartal.operators import logs as L
 from kvartal.operators import market as M
@@ -28,12 +29,13 @@ from kvartal.sources.tables import (
 )
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PL.clean_listings(log_from_dir(spark, data_dir))
+def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The cleaned listings of a folder; the log is read for the given columns alone, if any."""
+    return PL.clean_listings(log_from_dir(spark, data_dir), columns=columns or None)
 
 
-def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PL.sales(_clean(spark, data_dir))
+def _sales(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return PL.sales(_clean(spark, data_dir, "listing_type", *columns))
 
 
 # ---- cleaning ---------------------------------------------------------------
@@ -72,7 +74,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_listings_warehouse_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.warehouse_view(_clean(spark, data_dir))
+    return _clean(spark, data_dir, *S.WAREHOUSE_COLUMNS)
 
 
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse view, written once: the star loads read it several times."""
-    return materialize(C.warehouse_view(_clean(spark, data_dir)), "warehouse_view")
+    return materialize(_clean(spark, data_dir, *S.WAREHOUSE_COLUMNS), "warehouse_view")
 
 
 def _load_dimension(spark: SparkSession, view: DataFrame, name: str, current: DataFrame, warehouse: str) -> DataFrame:
@@ -192,103 +194,103 @@ def known_listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_volume_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.region_volume_price(_sales(spark, data_dir))
+    return M.region_volume_price(_sales(spark, data_dir, "region", "price_usd"))
 
 
 def district_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.district_extremes(_sales(spark, data_dir))
+    return M.district_extremes(_sales(spark, data_dir, "district", "price_per_sqr"))
 
 
 def region_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.region_price_per_sqm(_sales(spark, data_dir))
+    return M.region_price_per_sqm(_sales(spark, data_dir, "region", "price_per_sqr"))
 
 
 def sale_rent_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.sale_rent_mix(_clean(spark, data_dir))
+    return M.sale_rent_mix(_clean(spark, data_dir, "region", "listing_type"))
 
 
 def price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_distribution(_sales(spark, data_dir))
+    return M.price_distribution(_sales(spark, data_dir, "price_usd"))
 
 
 def price_by_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_rooms(_sales(spark, data_dir))
+    return M.price_by_rooms(_sales(spark, data_dir, "rooms", "price_usd"))
 
 
 def negotiable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.negotiable_prices(_sales(spark, data_dir))
+    return M.negotiable_prices(_sales(spark, data_dir, "negotiable", "price_usd"))
 
 
 def metro_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.metro_premium(_clean(spark, data_dir))
+    return M.metro_premium(_clean(spark, data_dir, "listing_type", "rooms", "near_metro_mentioned", "price_usd"))
 
 
 def price_by_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_floor(_sales(spark, data_dir))
+    return M.price_by_floor(_sales(spark, data_dir, "floor", "total_floors", "price_per_sqr"))
 
 
 def price_by_floor_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_floor_position(_sales(spark, data_dir))
+    return M.price_by_floor_position(_sales(spark, data_dir, "floor", "total_floors", "price_per_sqr"))
 
 
 def popular_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.popular_sizes(_sales(spark, data_dir))
+    return M.popular_sizes(_sales(spark, data_dir, "rooms", "total_area_m2"))
 
 
 def price_by_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_building_type(_sales(spark, data_dir))
+    return M.price_by_building_type(_sales(spark, data_dir, "building_type", "price_usd"))
 
 
 def price_per_sqm_by_renovation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_per_sqm_by_renovation(_sales(spark, data_dir))
+    return M.price_per_sqm_by_renovation(_sales(spark, data_dir, "renovation", "price_per_sqr"))
 
 
 def age_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.age_mix(_clean(spark, data_dir))
+    return M.age_mix(_clean(spark, data_dir, "age"))
 
 
 def ceiling_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.ceiling_price_trend(_sales(spark, data_dir))
+    return M.ceiling_price_trend(_sales(spark, data_dir, "ceiling_height", "price_usd"))
 
 
 def amenity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.amenity_prevalence(_sales(spark, data_dir))
+    return M.amenity_prevalence(_sales(spark, data_dir, "region", *S.AMENITY_FLAGS))
 
 
 def price_by_furnished(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_furnished(_sales(spark, data_dir))
+    return M.price_by_furnished(_sales(spark, data_dir, "furnished", "price_usd"))
 
 
 def price_by_amenity_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.price_by_amenity_count(_sales(spark, data_dir))
+    return M.price_by_amenity_count(_sales(spark, data_dir, "price_usd", *S.AMENITY_FLAGS))
 
 
 def seller_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.seller_mix(_sales(spark, data_dir))
+    return M.seller_mix(_sales(spark, data_dir, "seller_type", "price_usd"))
 
 
 def commission_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.commission_by_district(_sales(spark, data_dir))
+    return M.commission_by_district(_sales(spark, data_dir, "region", "district", "commission"))
 
 
 def district_price_per_sqm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.district_price_per_sqm(_sales(spark, data_dir))
+    return M.district_price_per_sqm(_sales(spark, data_dir, "region", "district", "price_per_sqr", "price_usd"))
 
 
 def rent_price_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.rent_price_by_region(PL.rents(_clean(spark, data_dir)))
+    return M.rent_price_by_region(PL.rents(_clean(spark, data_dir, "listing_type", "region", "price_usd")))
 
 
 def amenity_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.amenity_price_effect(_sales(spark, data_dir))
+    return M.amenity_price_effect(_sales(spark, data_dir, "price_usd", *S.AMENITY_FLAGS))
 
 
 def region_price_per_sqm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.region_price_per_sqm_approx(_sales(spark, data_dir))
+    return M.region_price_per_sqm_approx(_sales(spark, data_dir, "region", "price_per_sqr"))
 
 
 def district_price_per_sqm_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.district_price_per_sqm_approx(_sales(spark, data_dir))
+    return M.district_price_per_sqm_approx(_sales(spark, data_dir, "region", "district", "price_per_sqr"))
 
 
 # ---- profiling -----------------------------------------------------------------
@@ -320,13 +322,13 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.iqr_fences(PL.pre_area_rows(log_from_dir(spark, data_dir)))
+    return P.iqr_fences(PL.pre_area_rows(log_from_dir(spark, data_dir), columns=["total_area_m2"]))
 
 
 def log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     log = log_from_dir(spark, data_dir)
     priced = PL.priced_rows(log)
-    clean = PL.clean_listings(log)
+    clean = PL.clean_listings(log, columns=["total_area_m2", "floor"])
     return (
         P.log_histogram(priced, "price_usd", 100)
         .unionByName(P.log_histogram(clean, "total_area_m2", 100))
@@ -337,7 +339,7 @@ def log_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspect_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     log = log_from_dir(spark, data_dir)
     priced = C.price_in_usd(C.drop_exact_duplicates(log))
-    return P.suspect_rows(priced, PL.clean_listings(log))
+    return P.suspect_rows(priced, PL.clean_listings(log, columns=[*P.SUSPECT_COLUMNS, "listing_type"]))
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 20, seed: int = 42) -> DataFrame:
@@ -369,7 +371,7 @@ def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_region_and_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median sale price per m2 per region and room count."""
-    return M.price_by_region_and_rooms(_sales(spark, data_dir))
+    return M.price_by_region_and_rooms(_sales(spark, data_dir, "region", "rooms", "price_per_sqr"))
 
 
 def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,8 +379,8 @@ def price_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.value_for_money(_sales(spark, data_dir))
+    return M.value_for_money(_sales(spark, data_dir, "listing_id", "region", "district", "price_per_sqr"))
 
 
 def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.seller_activity(_clean(spark, data_dir))
+    return M.seller_activity(_clean(spark, data_dir, "seller_type", "region", "negotiable", "commission"))
