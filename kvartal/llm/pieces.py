@@ -197,8 +197,13 @@ class PieceLattice:
         best = found.ahead[first : last + 1].tolist()
         result: list[tuple[float, list[int]]] = []
         count, heap = 0, [(-best[-1], 0, last - first, 0.0, None)]
+        # No position is on more than n of the n best, so further ways to reach it never count.
+        reached = [0] * len(best)
         while heap and len(result) < self.n_best:
             _, _, at, behind, path = heapq.heappop(heap)
+            reached[at] += 1
+            if reached[at] > self.n_best:
+                continue
             if not at:
                 ids = []
                 while path:
