@@ -353,15 +353,14 @@ def with_labelled_attributes(df: DataFrame, prefix: str = "_lb_") -> DataFrame:
     return stage(s4, typed)
 
 
-PUBLISHED_MARK = "(?iU)(?:Опубликовано|Published)\\s*(.+)"
+PUBLISHED_MARK = "(?iU)(?:Опубликовано|Published)\\s*(\\S.*)"
 DAY_MONTH_YEAR = "(?U)([0-9]{1,2})\\s+([а-яa-z]+)\\s+([0-9]{4})"
 
 
 def with_published(df: DataFrame, as_of: str) -> DataFrame:
     """Site A 'Published' line: today, yesterday or 'd month yyyy'; other text kept as written."""
-    spaced = "regexp_replace(e.text, '(?i)(Опубликовано|Published)', '$1 ')"
-    s1 = stage(df, {"_pub_el": first(f"{tag_in(['span', 'div', 'p'])} AND {spaced} RLIKE {Q.q(PUBLISHED_MARK)}") + ".text"})
-    raw = strip(f"regexp_extract(regexp_replace(_pub_el, '(?i)(Опубликовано|Published)', '$1 '), {Q.q(PUBLISHED_MARK)}, 1)")
+    s1 = stage(df, {"_pub_el": first(f"{tag_in(['span', 'div', 'p'])} AND e.text RLIKE {Q.q(PUBLISHED_MARK)}") + ".text"})
+    raw = strip(f"regexp_extract(_pub_el, {Q.q(PUBLISHED_MARK)}, 1)")
     s2 = stage(s1, {"_pub_raw": f"CASE WHEN _pub_el IS NOT NULL THEN {raw} END"})
     from kvartal.operators.logs import MONTHS
 
@@ -431,25 +430,41 @@ def _fold(c: str) -> str:
 
 
 def with_breadcrumb(df: DataFrame) -> DataFrame:
-    """Region and district from the first breadcrumb list with a known region or two crumbs."""
+    """Region and district from the links of the first list that names a region or has two places.
+
+    Without such a list the district is the first short text that names a район.
+    """
     regions = Q.in_list("lower(t)", V.SITE_A_REGIONS)
-    crumbs = "transform(filter(els, x -> x.pos > c.pos AND x.pos <= c.last AND x.tag = 'li'), x -> x.text)"
+    crumbs = "transform(filter(els, x -> x.pos > c.pos AND x.pos <= c.last AND x.tag = 'a'), x -> x.text)"
     named = f"filter(transform({crumbs}, t -> {normalize_place_sql('t')}), t -> t IS NOT NULL)"
-    lists = f"filter(transform(filter(els, c -> c.tag IN ('nav', 'ol', 'ul')), c -> {named}), n -> size(n) >= 2 OR exists(n, t -> {regions}))"
+    lists = f"filter(transform(filter(els, c -> {tag_in(['nav', 'ol', 'ul'], 'c')}), c -> {named}), n -> size(n) >= 2 OR exists(n, t -> {regions}))"
+    raion = f"{tag_in(['p', 'span', 'div'])} AND char_length(e.text) < 80 AND instr(lower(e.text), 'район') > 0"
     s1 = stage(df, {"_crumbs": f"try_element_at({lists}, 1)"})
-    s2 = stage(s1, {"_crumb_reg_pos": f"array_position(transform(_crumbs, t -> {regions}), true)"})
+    s2 = stage(
+        s1,
+        {
+            "_crumb_reg_pos": f"array_position(transform(_crumbs, t -> {regions}), true)",
+            "_raion": f"CASE WHEN _crumbs IS NULL THEN {first(raion)}.text END",
+        },
+    )
     return stage(
         s2,
         {
             "_crumb_region": "CASE WHEN _crumb_reg_pos > 0 THEN element_at(_crumbs, CAST(_crumb_reg_pos AS INT)) ELSE try_element_at(_crumbs, -2) END",
             "_crumb_district": (
-                "CASE WHEN _crumb_reg_pos > 0 THEN CASE WHEN size(_crumbs) > _crumb_reg_pos THEN element_at(_crumbs, -1) END "
+                "CASE WHEN _crumbs IS NULL THEN _raion "
+                "WHEN _crumb_reg_pos > 0 THEN CASE WHEN size(_crumbs) > _crumb_reg_pos THEN element_at(_crumbs, -1) END "
                 "ELSE try_element_at(_crumbs, -1) END"
             ),
         },
     )
 
 
+def page_location(els_pages: DataFrame) -> DataFrame:
+    """Region and district that site A pages show outside their embedded state."""
+    return with_breadcrumb(els_pages).select("page_id", F.col("_crumb_region").alias("region"), F.col("_crumb_district").alias("district"))
+
+
 def extract_site_a(els_pages: DataFrame) -> DataFrame:
     """Whole site A records: embedded state first, then labelled attributes, then page fallbacks.
 
@@ -483,7 +498,7 @@ def extract_site_a(els_pages: DataFrame) -> DataFrame:
         "listing_id": F.coalesce(F.expr("_ad.id"), site_a_url_id(F.col("url"))),
         "source": F.lit(SITE_A),
         **fields,
-        "region": F.when(use_crumb, F.col("_crumb_region")).otherwise(F.col("_region_st")),
+        "region": F.when(use_crumb, F.coalesce("_crumb_region", "_region_st")).otherwise(F.col("_region_st")),
         "district": F.when(use_crumb, F.coalesce("_crumb_district", "_district_st")).otherwise(F.col("_district_st")),
         "amenities": F.col("_page_amenities"),
         "nearby": F.col("_page_nearby"),
@@ -517,6 +532,27 @@ def iso_date_sql(x: str) -> str:
     return f"date_format({d}, 'dd/MM/yyyy')"
 
 
+def posted_on_sql(x: str) -> str:
+    """Date of a site B posting: the ISO date it starts with, else day, Uzbek month name and year."""
+    iso = f"try_to_date(regexp_extract({x}, '^([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})', 1), 'yyyy-MM-dd')"
+    pattern = Q.q(f"(?i)([0-9]{{1,2}})\\s+({'|'.join(V.SITE_B_MONTHS)})\\s+([0-9]{{4}})")
+    day, word, year = (f"regexp_extract({x}, {pattern}, {i})" for i in (1, 2, 3))
+    month = Q.map_get(f"lower({word})", {k: f"{v:02d}" for k, v in V.SITE_B_MONTHS.items()})
+    return f"coalesce({iso}, try_to_date(concat({year}, '-', {month}, '-', lpad({day}, 2, '0')), 'yyyy-MM-dd'))"
+
+
+def page_published_date(els_pages: DataFrame) -> DataFrame:
+    """Publication date of the detail pages of both sites, relative dates counted from the UTC day of the fetch."""
+    from kvartal.operators.logs import published_on_expr
+
+    fetched = F.to_date(F.to_utc_timestamp("fetched_at", F.current_timezone()))
+    a = with_published(els_pages.filter(F.col("source") == SITE_A).withColumn("_as_of", fetched), "_as_of")
+    b = with_json_ld(els_pages.filter(F.col("source") == SITE_B))
+    return a.select("page_id", "source", published_on_expr(F.col("_pub_raw"), F.col("_as_of")).alias("published_on")).unionByName(
+        b.select("page_id", "source", F.expr(posted_on_sql("_ld.datePosted")).alias("published_on"))
+    )
+
+
 def json_ld_fields(els_pages: DataFrame) -> DataFrame:
     """Description, posting date, offer price and currency, raw region and locality of site B pages."""
     ld = with_json_ld(els_pages).filter(F.col("_ld").isNotNull())
@@ -650,7 +686,7 @@ def extract_site_b(els_pages: DataFrame, apartments_only: bool = True) -> DataFr
         "nearby": F.col("_near"),
         "price": F.expr(f"CASE WHEN {offer} THEN _ld_price ELSE {site_b_number('_bprice_text')} END"),
         "currency": F.expr(f"CASE WHEN {offer} THEN coalesce(_ld.offers.priceCurrency, {page_cur}) ELSE {page_cur} END"),
-        "published_date": F.expr(iso_date_sql("_ld.datePosted")),
+        "published_date": F.date_format(F.expr(posted_on_sql("_ld.datePosted")), "dd/MM/yyyy"),
         "description": F.expr("coalesce(nullif(_ld.description, ''), _meta_desc)"),
         "date_scraped": F.date_format("_as_of", "yyyy-MM-dd"),
         "url": F.col("url"),
@@ -667,12 +703,10 @@ def extract_site_b(els_pages: DataFrame, apartments_only: bool = True) -> DataFr
 
 
 def page_links(index_pages: DataFrame) -> DataFrame:
-    """Every a element's href in document order: (run_id, source, page_no, page_id, a_pos, href)."""
-    links = index_pages.select(
-        "run_id", "source", "page_no", "page_id",
-        F.explode(F.expr("filter(els, e -> e.tag = 'a' AND try_element_at(e.attrs, 'href') IS NOT NULL)")).alias("a"),
-    )
-    return links.select("run_id", "source", "page_no", "page_id", F.col("a.pos").alias("a_pos"), F.expr("a.attrs['href']").alias("href"))
+    """The `links` of each index page: `a_pos` and `href` of every a element with an href, in document order."""
+    linked = "filter(els, e -> e.tag = 'a' AND try_element_at(e.attrs, 'href') IS NOT NULL)"
+    links = f"transform({linked}, a -> named_struct('a_pos', a.pos, 'href', a.attrs['href']))"
+    return index_pages.select("run_id", "source", "page_no", "page_id", F.expr(links).alias("links"))
 
 
 def resolve_site_b(href):

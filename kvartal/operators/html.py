@@ -57,6 +57,8 @@ CLOSES_SIBLING = {
 # Elements that bound the search for an open sibling to close.
 SCOPE = {"ul", "ol", "dl", "table", "select", "div", "section", "body", "html"}
 RAW_TEXT = {"script", "style", "template"}
+# Pages whose nodes a task holds as Python objects at one time.
+PAGES_AT_ONCE = 100
 
 NODE_TYPE = T.StructType(
     [
@@ -227,9 +229,10 @@ def page_elements(pages: DataFrame, html_col: str = "html") -> DataFrame:
 
     def parse_batches(batches):
         for batch in batches:
-            htmls = batch.column(html_col).to_pylist()
-            els = pa.array([parse_nodes(h) for h in htmls], type=pa.list_(_ARROW_NODE))
-            cols = [batch.column(n) for n in names] + [els]
-            yield pa.RecordBatch.from_arrays(cols, names=[*names, "els"])
+            for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+                part = batch.slice(start, PAGES_AT_ONCE)
+                els = pa.array([parse_nodes(h) for h in part.column(html_col).to_pylist()], type=pa.list_(_ARROW_NODE))
+                cols = [part.column(n) for n in names] + [els]
+                yield pa.RecordBatch.from_arrays(cols, names=[*names, "els"])
 
     return pages.mapInArrow(parse_batches, schema)

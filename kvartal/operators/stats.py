@@ -176,11 +176,13 @@ def group_quantiles(
     value: str,
     probs: dict[str, float],
     count_name: str = "n",
+    times: str | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of `value` per group, fully distributed.
 
     Returns the groups, the count of non-null values (`count_name`) and one
-    column per entry of `probs`. The value at 0-based rank r is found without
+    column per entry of `probs`. With `times`, each row stands for that many
+    equal ones. The value at 0-based rank r is found without
     gathering a group in one task:
 
     1. (group, value) pairs are counted map-side, so repeats collapse early;
@@ -193,8 +195,9 @@ def group_quantiles(
        and interpolated as Spark's `percentile` does.
     """
     groups = list(groups)
-    vals = df.select(*groups, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    pairs = vals.groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    weight = F.lit(1) if times is None else F.col(times)
+    vals = df.select(*groups, F.col(value).cast("double").alias("_v"), weight.alias("_w")).filter(F.col("_v").isNotNull())
+    pairs = vals.groupBy(*groups, "_v").agg(F.sum("_w").alias("_c"))
     # Stored once: the range boundaries are sampled, so a second evaluation could place values differently.
     ranged = materialize(pairs.repartitionByRange(*groups, "_v").withColumn("_pid", F.spark_partition_id()), "ranked-values")
     within = Window.partitionBy("_pid", *groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -19,21 +19,26 @@ from kvartal.sources.csv import append_listings
 from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir, read_listing_log
 
 
+# Pages that one task parses.
+PAGES_PER_TASK = 5000
+
+
 def parsed_pages(pages: DataFrame, source: str | None = None, kind: str | None = None) -> DataFrame:
     """Distinct pages of one source and kind with their node arrays.
 
     Parsing is CPU-bound and pages are small, so a scan of a few files would
-    land in few partitions; pages are hash-spread over the cluster's default
-    parallelism first (a fixed count, which adaptive execution keeps), and the
-    replay dedup then runs inside that partitioning without another shuffle.
+    land in few partitions. Pages are therefore spread first, over as many tasks
+    as their number asks for and the cluster has cores at least (a fixed count,
+    which adaptive execution keeps), and the replay dedup then runs inside that
+    partitioning without another shuffle.
     """
     p = pages
     if source is not None:
         p = p.filter(F.col("source") == source)
     if kind is not None:
         p = p.filter(F.col("kind") == kind)
-    spread = p.repartition(pages.sparkSession.sparkContext.defaultParallelism, "page_id")
-    return page_elements(distinct_pages(spread))
+    width = max(pages.sparkSession.sparkContext.defaultParallelism, p.count() // PAGES_PER_TASK)
+    return page_elements(distinct_pages(p.repartition(width, "page_id")))
 
 
 def _detail(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -72,6 +77,14 @@ def fact_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.fact_attributes(_detail(spark, data_dir, SITE_B))
 
 
+def page_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.page_location(_detail(spark, data_dir, SITE_A))
+
+
+def page_published_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.page_published_date(parsed_pages(pages_from_dir(spark, data_dir), kind="detail"))
+
+
 def extract_site_a_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.extract_site_a(_detail(spark, data_dir, SITE_A))
 
@@ -96,14 +109,16 @@ def listing_links(pages: DataFrame, max_pages: int = X.MAX_PAGES, max_candidates
     Site A keeps each page's first occurrence and stops at the first page with
     no listing link; site B keeps the first occurrence over the run, stops at
     the first page adding nothing new and after `max_candidates` links. Windows
-    here run over the pages or links of one run, which the crawl bounds.
+    here run over the links of one run, which the crawl bounds. Pages beyond the
+    limit are left out before the parse, and the links are written once.
     """
-    index = parsed_pages(pages, kind="index")
-    ranked = index.withColumn(
-        "_page_rank", F.dense_rank().over(Window.partitionBy("run_id").orderBy("page_no"))
-    ).filter(F.col("_page_rank") <= max_pages)
-    links = X.page_links(ranked)
-    page_spine = ranked.select("run_id", "source", "page_no")
+    index = pages.filter(F.col("kind") == "index")
+    numbers = index.groupBy("run_id").agg(F.sort_array(F.collect_set("page_no")).alias("_numbers"))
+    last = numbers.select("run_id", F.coalesce(F.get("_numbers", F.lit(max_pages - 1)), F.array_max("_numbers")).alias("_last"))
+    within = index.join(last, "run_id").filter(F.col("page_no") <= F.col("_last")).select(*index.columns)
+    stored = materialize(X.page_links(parsed_pages(within)), "index-links")
+    links = stored.select("run_id", "source", "page_no", F.inline("links"))
+    page_spine = stored.select("run_id", "source", "page_no")
 
     # Site A: per-page first occurrences.
     a = links.filter((F.col("source") == SITE_A) & F.col("href").contains(X.SITE_A_MARKER))
@@ -210,15 +225,14 @@ def new_page_records(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Extracted records of detail pages not yet known to the store, first page per id.
 
     A page is new when its (source, url id) is not among the store's known ids
-    and no lower page_id has the same (source, url id). The anti join runs on
-    the narrow page table before the parse, so known pages are never parsed.
+    and no lower page_id has the same (source, url id). Pages are chosen by id
+    and URL alone; their HTML moves once, and known pages are never parsed.
     """
-    det = distinct_pages(pages.filter(F.col("kind") == "detail")).withColumn("url_id", url_id(F.col("source"), F.col("url")))
+    det = pages.filter(F.col("kind") == "detail").select("page_id", "source", url_id(F.col("source"), F.col("url")).alias("url_id"))
     known = known_ids(store).select(F.col("source").alias("_ks"), F.col("listing_id").alias("_kid"))
     fresh = det.join(known, (det.source == known._ks) & (det.url_id == known._kid), "left_anti")
     first = fresh.groupBy("source", "url_id").agg(F.min("page_id").alias("page_id")).select("page_id")
-    chosen = fresh.join(first, "page_id", "left_semi").drop("url_id")
-    return extract_pages(chosen)
+    return extract_pages(pages.join(first, "page_id", "left_semi"))
 
 
 def ingest_batch(pages: DataFrame, store: DataFrame) -> DataFrame:

@@ -130,6 +130,39 @@ def test_site_a_fallbacks_when_state_is_broken(spark):
     assert rec.description.startswith("Сдается квартира")
 
 
+def test_places_come_from_links_or_a_short_text(spark):
+    link = lambda *names: "".join(f"<a href='/x'>{n}</a>" for n in names)
+    htmls = [
+        f"<ul><li>Количество комнат: 3</li><li>Этаж: 2</li></ul><nav>{link('Главная', 'Продажа - город  Ташкент', 'Чиланзарский район')}</nav>",
+        f"<nav>{link('Главная', 'Самаркандская область')}</nav>",
+        f"<ol>{link('Недвижимость', 'Старый город', 'Махалля')}</ol><nav>{link('Ташкент')}</nav>",
+        f"<nav>{link('Главная', 'Квартиры')}</nav><div>{'x' * 90} район</div><p> Юнусабадский <b>РАЙОН</b></p><span>другой район</span>",
+        "<ul><li>Ташкент</li><li>Этаж: 2</li></ul>",
+    ]
+    got = {r.page_id: (r.region, r.district) for r in X.page_location(page_elements(_pages(spark, [{"html": h} for h in htmls]))).collect()}
+    assert got == {
+        0: ("Tashkent City", "Chilanzar District"),
+        1: ("Samarkand Region", None),
+        2: ("Старый город", "Махалля"),
+        3: (None, "ЮнусабадскийРАЙОН"),
+        4: (None, None),
+    }
+
+
+def test_publication_dates_of_both_sites(spark):
+    posted = lambda d: f'<script type="application/ld+json">{{"@type": "RealEstateListing", "datePosted": "{d}"}}</script>'
+    a = ["<div>Опубликовано</div><p>ОПУБЛИКОВАНО сегодня в 09:00</p>", "<p>Published yesterday</p>", "<span>Опубликовано 5 мая 2026 г.</span>", "<p>Published soon</p>", ""]
+    b = [posted("2026-04-29T23:30:00-05:00"), posted("5 May 2026"), posted("e'lon: 07  sentyabr 2025 yil"), posted("5 foo 2026"), posted("31 fevral 2026"), ""]
+    rows = [{"html": h} for h in a] + [{"html": h, "source": "site_b", "url": "https://site-b.example/property-info/1/"} for h in b]
+    got = X.page_published_date(page_elements(_pages(spark, rows))).orderBy("page_id").collect()
+    day = dt.date
+    assert [r.published_on for r in got] == [
+        day(2026, 5, 1), day(2026, 4, 30), day(2026, 5, 5), None, None,
+        day(2026, 4, 29), day(2026, 5, 5), day(2025, 9, 7), None, None, None,
+    ]
+    assert [r.source for r in got] == ["site_a"] * 5 + ["site_b"] * 6
+
+
 def test_price_text_rules(spark):
     price, currency = X.price_sql("t")
     df = spark.createDataFrame([("70 000 у.е.",), ("850 000 000 сум",), ("$1,200",), ("€ 5",)], "t string")

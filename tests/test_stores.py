@@ -70,3 +70,11 @@ def test_lenient_reader_counts_empty_extra_fields(spark, tmp_path):
     path = tmp_path / "listings.csv"
     path.write_text("listing_id;url\na;u\nb;u;\nc\nd;u;;y\n", encoding="utf-8")
     assert sorted(r["listing_id"] for r in read_listings_lenient(spark, str(path)).collect()) == ["a", "c"]
+
+
+def test_lenient_reader_counts_fields_outside_quotes(spark, tmp_path):
+    path = tmp_path / "listings.csv"
+    lines = ["listing_id;url;region", 'a;"x;y;z";r', 'b;"x;y"', 'c;"say ""hi; you""";r;', '"d;d";;;', 'e;5" pipe;r', 'f;"two\nlines; here";"r"', "", "g"]
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    got = {r["listing_id"]: (r["url"], r["region"]) for r in read_listings_lenient(spark, str(path)).collect()}
+    assert got == {"a": ("x;y;z", "r"), "b": ("x;y", None), "e": ('5" pipe', "r"), "f": ("two\nlines; here", "r"), "g": (None, None)}
