@@ -35,8 +35,8 @@ def url_id(source: Column, url: Column) -> Column:
     return F.when(source == SITE_B, site_b_url_id(url)).otherwise(site_a_url_id(url))
 
 
-def known_ids(stored: DataFrame) -> DataFrame:
-    """Distinct (source, listing_id) the crawler must skip.
+def known_id_rows(stored: DataFrame) -> DataFrame:
+    """Every (source, listing_id) under which a stored row is known, with repeats.
 
     Site A (and null source) knows stored ids and ids re-derived from stored
     URLs; site B knows stored ids only. Null ids are dropped.
@@ -45,8 +45,12 @@ def known_ids(stored: DataFrame) -> DataFrame:
     ids = F.when(
         src == SITE_B, F.array(F.col("listing_id"))
     ).otherwise(F.array(F.col("listing_id"), site_a_url_id(F.col("url"))))
-    out = stored.select(src.alias("source"), F.explode(ids).alias("listing_id"))
-    return out.filter(F.col("listing_id").isNotNull()).distinct()
+    return stored.select(src.alias("source"), F.explode(F.array_distinct(ids)).alias("listing_id")).filter(F.col("listing_id").isNotNull())
+
+
+def known_ids(stored: DataFrame) -> DataFrame:
+    """Distinct (source, listing_id) the crawler must skip."""
+    return known_id_rows(stored).distinct()
 
 
 def new_listings(candidates: DataFrame, known: DataFrame, order: str = "page_id") -> DataFrame:

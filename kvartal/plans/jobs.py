@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from kvartal import schemas as S
 from kvartal.operators import clean as C
+from kvartal.operators import features, history, identity, offers
 from kvartal.operators import logs as L
 from kvartal.operators import market as M
 from kvartal.operators import profile as P
 from kvartal.operators import warehouse as W
 from kvartal.operators.ingest import known_ids
 from kvartal.plans import cleaning as PL
+from kvartal.plans import clusters
+from kvartal.plans import price_model as PM
 from kvartal.plans.storage import materialize, path_exists, work_dir
 from kvartal.sources.tables import (
     log_from_dir,
@@ -384,3 +387,65 @@ def value_for_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.seller_activity(_clean(spark, data_dir, "seller_type", "region", "negotiable", "commission"))
+
+
+# ---- listings over time, identity and models ---------------------------------------
+
+
+def resolve_listing_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.resolve_listing_identity(log_from_dir(spark, data_dir))
+
+
+def active_listings_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir, "listing_id", "region", "listing_type")
+    return history.active_listings_by_day(log_from_dir(spark, data_dir), clean)
+
+
+def price_model(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Train a model of sale prices, store it under `path` (by default a fresh run folder) and predict every sale's price."""
+    return PM.price_model(_sales(spark, data_dir, *PM.MODEL_COLUMNS), path or work_dir(spark, "price_model"))
+
+
+def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.price_drivers(_sales(spark, data_dir, "price_usd", *features.DRIVER_NUMBERS, *features.DRIVER_CATEGORIES))
+
+
+def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.listing_features(_clean(spark, data_dir, *features.FEATURE_SOURCES))
+
+
+def listing_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clusters.listing_clusters(_sales(spark, data_dir, "listing_id", "price_usd", "total_area_m2", *S.AMENITY_FLAGS))
+
+
+def listing_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.listing_score(_sales(spark, data_dir, "listing_id", "price_per_sqr", "renovation", *S.TAG_FLAGS))
+
+
+def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["listing_id", "region", "district", "price_usd", "total_area_m2", "renovation", "url", *S.AMENITY_FLAGS]
+    return offers.best_offers(_sales(spark, data_dir, *columns))
+
+
+def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offers.market_cube(_sales(spark, data_dir, "price_per_sqr", *offers.CUBE_DIMENSIONS, *S.AMENITY_FLAGS))
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the whole star schema in one run; per table its rows before, added and after.
+
+    Missing tables are created, the dimensions from their current members. Both
+    dimensions are written before the facts, and the facts before the
+    attributes. A second run over the same log adds nothing.
+    """
+    target = warehouse or work_dir(spark, "warehouse")
+    current = {name: table_path(data_dir, f"{name}_current") for name in ("location_dim", "property_dim")}
+    stored = {name: f"{target}/{name}" for name in W.STAR_TABLES}
+    rows = lambda path: spark.read.parquet(path).count() if path and path_exists(spark, path) else 0
+    before = {name: rows(path if path_exists(spark, path) else current.get(name)) for name, path in stored.items()}
+    view = _view(spark, data_dir)
+    _load_fact(spark, data_dir, view, target)
+    _load_attributes(spark, view, target)
+    after = {name: rows(path) for name, path in stored.items()}
+    report = [(name, before[name], after[name] - before[name], after[name]) for name in W.STAR_TABLES]
+    return spark.createDataFrame(report, "table_name string, rows_before long, rows_added long, rows_after long")

@@ -14,6 +14,7 @@ from kvartal import schemas as S
 from kvartal.operators import extract as X
 from kvartal.operators.html import page_elements
 from kvartal.operators.ingest import SITE_A, SITE_B, known_ids, site_a_url_id, site_b_url_id, url_id
+from kvartal.operators.numbering import consecutive_ids
 from kvartal.plans.storage import materialize, path_exists, work_dir
 from kvartal.sources.csv import append_listings
 from kvartal.sources.tables import distinct_pages, log_from_dir, pages_from_dir, read_listing_log
@@ -199,28 +200,6 @@ def crawl_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- batch ingestion ---------------------------------------------------------------
 
 
-def consecutive_ids(df: DataFrame, order: str, start) -> DataFrame:
-    """Add `ingest_seq` = start + 1, start + 2, ... in `order`, without a global window.
-
-    Rows are range-partitioned by `order`; each partition numbers its rows
-    locally and adds the row count of all earlier partitions, taken from a
-    per-partition count table (one row per partition, so bounded by the
-    partition count, not the data).
-    """
-    # Stored once: the range boundaries are sampled, so a second evaluation could place rows differently.
-    parted = materialize(df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()), "numbered-rows")
-    local = parted.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(order)))
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
-    numbered = local.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn("ingest_seq", (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long")).drop(
-        "_part", "_local", "_offset"
-    )
-
-
 def new_page_records(pages: DataFrame, store: DataFrame) -> DataFrame:
     """Extracted records of detail pages not yet known to the store, first page per id.
 
