@@ -88,7 +88,7 @@ def price_drivers(sales: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.avg(price).alias("mean"),
         F.var_pop(price).alias("variance"),
-        F.corr("number", price).alias("correlation"),
+        F.try_divide(F.covar_pop("number", price), F.stddev_pop("number") * F.stddev_pop(price)).alias("correlation"),
         (F.min("number") < F.max("number")).alias("varies"),
         F.min(price).alias("low"),
         F.max(price).alias("high"),
@@ -100,7 +100,7 @@ def price_drivers(sales: DataFrame) -> DataFrame:
     measured = groups.withColumn("centre", centre).groupBy("attribute").agg(
         F.sum("rows").alias("n"),
         F.max(F.when(F.col("varies"), F.col("correlation"))).alias("correlation"),
-        (F.sum(between) / (F.sum(between) + F.sum(F.col("rows") * F.col("variance")))).alias("by_groups"),
+        F.try_divide(F.sum(between), F.sum(between) + F.sum(F.col("rows") * F.col("variance"))).alias("by_groups"),
         (F.count("category") > 1).alias("varies"),
         (F.min("low") < F.max("high")).alias("priced"),
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kvartal.operators.clean import price_usd_expr
 from kvartal.operators.stats import group_quantiles
-from kvartal.plans.storage import materialize
+from kvartal.plans.storage import materialize, path_exists
 
 TERMS = ["price", "currency", "seller_type", "negotiable", "commission"]
 
@@ -49,22 +49,62 @@ def active_listings_by_day(log: DataFrame, clean: DataFrame) -> DataFrame:
     return online.join(medians, ["day", *group], "left").select("day", *group, "active", "first_seen", "last_seen", "median_price_usd")
 
 
-def listing_history(log: DataFrame) -> DataFrame:
+KEY = ["source", "listing_id"]
+
+
+def terms_by_day(log: DataFrame) -> DataFrame:
+    """The terms of every listing on each scraped day, those of the day's last row. Rows without a source are site A's."""
+    named = log.withColumn("source", F.coalesce("source", F.lit("site_a"))).withColumn("day", F.try_to_date("date_scraped", "yyyy-MM-dd"))
+    last = F.max_by(F.struct("ingest_seq", F.struct(*TERMS).alias("terms")), "ingest_seq").alias("last")
+    return named.filter("day IS NOT NULL").groupBy(*KEY, "day").agg(last).select(*KEY, "day", "last.*")
+
+
+def versions(days: DataFrame) -> DataFrame:
     """The versions of every listing's terms, each with the days on which it held.
 
-    A day's terms are those of its last row. A version begins when they differ
-    from the scraped day before, and the last one stays open (`valid_to` null).
+    A version begins when the terms differ from the scraped day before, and the
+    last one stays open (`valid_to` null).
     """
-    key = ["source", "listing_id"]
-    terms = F.struct(*TERMS)
-    named = log.withColumn("source", F.coalesce("source", F.lit("site_a"))).withColumn("day", F.try_to_date("date_scraped", "yyyy-MM-dd"))
-    days = named.filter("day IS NOT NULL").groupBy(*key, "day").agg(F.max_by(terms, "ingest_seq").alias("terms"))
-    in_time = Window.partitionBy(*key).orderBy("day")
-    before = F.lag("terms").over(in_time)
-    begins = (F.row_number().over(in_time) == 1) | ~before.eqNullSafe(F.col("terms"))
+    in_time = Window.partitionBy(*KEY).orderBy("day")
+    begins = (F.row_number().over(in_time) == 1) | ~F.lag("terms").over(in_time).eqNullSafe(F.col("terms"))
     version = F.sum(F.col("begins").cast("int")).over(in_time).cast("int")
-    versions = days.withColumn("begins", begins).withColumn("version", version).groupBy(*key, "version").agg(
+    found = days.withColumn("begins", begins).withColumn("version", version).groupBy(*KEY, "version").agg(
         F.min("day").alias("valid_from"), F.count(F.lit(1)).alias("scraped_days"), F.min_by("terms", "day").alias("terms")
     )
-    valid_to = F.date_sub(F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version")), 1)
-    return versions.withColumn("valid_to", valid_to).select(*key, "version", "valid_from", "valid_to", "scraped_days", "terms.*")
+    valid_to = F.date_sub(F.lead("valid_from").over(Window.partitionBy(*KEY).orderBy("version")), 1)
+    return found.withColumn("valid_to", valid_to).select(*KEY, "version", "valid_from", "valid_to", "scraped_days", "terms.*")
+
+
+def load_history(log: DataFrame, path: str) -> int:
+    """Bring the history stored under `path` up to date with rows of the log, in any order; returns the listings changed.
+
+    Both tables there only grow. `days` has the terms of each day, and
+    `versions` gets a new history, under the next load number, of every listing
+    for which a day is new or has a later row. A load that was cut off is made
+    up for by the next one, and rows loaded before change nothing.
+    """
+    spark = log.sparkSession
+    days = terms_by_day(log)
+    if path_exists(spark, f"{path}/days"):
+        known = spark.read.parquet(f"{path}/days")
+        seen = known.groupBy(*KEY, "day").agg(F.max("ingest_seq").alias("seen"))
+        fresh = materialize(days.join(seen, [*KEY, "day"], "left").filter("seen IS NULL OR ingest_seq > seen").drop("seen"), "history-days")
+        changed = fresh.select(*KEY).distinct()
+        every = known.join(changed, KEY, "left_semi").unionByName(fresh)
+        latest = F.max_by(F.struct("ingest_seq", "terms"), "ingest_seq").alias("last")
+        every = every.groupBy(*KEY, "day").agg(latest).select(*KEY, "day", "last.*")
+    else:
+        every = fresh = materialize(days, "history-days")
+    n = fresh.select(*KEY).distinct().count()
+    if n:
+        load = spark.read.parquet(f"{path}/versions").agg(F.max("load")).first()[0] + 1 if path_exists(spark, f"{path}/versions") else 0
+        versions(every).withColumn("load", F.lit(load)).write.mode("append").parquet(f"{path}/versions")
+        fresh.write.mode("append").parquet(f"{path}/days")
+    return n
+
+
+def stored_history(spark: SparkSession, path: str) -> DataFrame:
+    """The current history under `path`: of each listing the versions of its latest load."""
+    stored = spark.read.parquet(f"{path}/versions")
+    latest = stored.groupBy(*KEY).agg(F.max("load").alias("load"))
+    return stored.join(latest, [*KEY, "load"], "left_semi").drop("load")

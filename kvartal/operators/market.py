@@ -427,6 +427,22 @@ def value_for_money(sales: DataFrame) -> DataFrame:
     )
 
 
+APOSTROPHES = "`‘’ʻʼ"
+
+
+def description_price_words(sales: DataFrame) -> DataFrame:
+    """Every word of the ads' descriptions with the ads that use it and their median price against their district.
+
+    A word is a run of letters in lower case; one apostrophe between letters
+    belongs to it. Above 1, the word goes with ads dearer than usual.
+    """
+    rated = value_for_money(sales).select("listing_id", "ratio")
+    text = F.translate(F.lower("description"), APOSTROPHES, "'" * len(APOSTROPHES))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"(\p{L}+(?:'\p{L}+)*)"), 1))
+    used = sales.filter("description IS NOT NULL").select("listing_id", words.alias("words")).join(rated, "listing_id")
+    return group_quantiles(used.select("ratio", F.explode("words").alias("word")), ["word"], "ratio", {"median_ratio": 0.5}, "listings")
+
+
 def seller_activity(listings: DataFrame) -> DataFrame:
     """Listings per seller type and region, with the shares that negotiate the price and charge commission."""
     known = listings.filter(F.col("seller_type").isNotNull() & F.col("region").isNotNull())

@@ -23,9 +23,11 @@ from kvartal.operators.ingest import known_ids
 from kvartal.plans import cleaning as PL
 from kvartal.plans import clusters
 from kvartal.plans import price_model as PM
+from kvartal.plans.pages import ingest_crawl_batch
 from kvartal.plans.storage import materialize, path_exists, work_dir
 from kvartal.sources.tables import (
     log_from_dir,
+    read_listing_log,
     read_location_dim,
     read_property_dim,
     table_path,
@@ -431,21 +433,64 @@ def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.market_cube(_sales(spark, data_dir, "price_per_sqr", *offers.CUBE_DIMENSIONS, *S.AMENITY_FLAGS))
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Load the whole star schema in one run; per table its rows before, added and after.
+def merge_district_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.merge_district_spellings(_clean(spark, data_dir, "region", "district"))
 
-    Missing tables are created, the dimensions from their current members. Both
-    dimensions are written before the facts, and the facts before the
-    attributes. A second run over the same log adds nothing.
-    """
-    target = warehouse or work_dir(spark, "warehouse")
+
+def cross_site_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.cross_site_matches(_clean(spark, data_dir, "listing_id", "url", "total_area_m2", "price_usd", *identity.FLAT))
+
+
+def description_price_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.description_price_words(_sales(spark, data_dir, "listing_id", "region", "district", "price_per_sqr", "description"))
+
+
+def listing_history(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Bring the history of listings' terms under `path` (by default a fresh run folder) up to date and return it."""
+    target = path or work_dir(spark, "listing_history")
+    history.load_history(log_from_dir(spark, data_dir), target)
+    return history.stored_history(spark, target)
+
+
+def _load_star(spark: SparkSession, data_dir: str, view: DataFrame, target: str) -> list[tuple[str, int, int, int]]:
+    """Load all star tables from a warehouse view; per table its name and the rows before, added and after."""
     current = {name: table_path(data_dir, f"{name}_current") for name in ("location_dim", "property_dim")}
     stored = {name: f"{target}/{name}" for name in W.STAR_TABLES}
     rows = lambda path: spark.read.parquet(path).count() if path and path_exists(spark, path) else 0
     before = {name: rows(path if path_exists(spark, path) else current.get(name)) for name, path in stored.items()}
-    view = _view(spark, data_dir)
     _load_fact(spark, data_dir, view, target)
     _load_attributes(spark, view, target)
     after = {name: rows(path) for name, path in stored.items()}
-    report = [(name, before[name], after[name] - before[name], after[name]) for name in W.STAR_TABLES]
-    return spark.createDataFrame(report, "table_name string, rows_before long, rows_added long, rows_after long")
+    return [(name, before[name], after[name] - before[name], after[name]) for name in W.STAR_TABLES]
+
+
+LOAD_REPORT = "table_name string, rows_before long, rows_added long, rows_after long"
+
+
+def warehouse_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the whole star schema in one run; per table its rows before, added and after.
+
+    Missing tables are created, the dimensions from their current members. Both
+    dimensions are written before the facts, and the facts before the
+    attributes. A second run over the same log adds nothing.
+    """
+    return spark.createDataFrame(_load_star(spark, data_dir, _view(spark, data_dir), warehouse or work_dir(spark, "warehouse")), LOAD_REPORT)
+
+
+def crawl_to_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Take newly crawled ads from page to warehouse: grow the log, clean it whole, load the star schema.
+
+    The folder `target` holds the rows appended to the log and the star tables.
+    Every step adds only what is missing there, so a run that failed midway is
+    completed by the next one, and a further run adds nothing.
+    """
+    target = target or work_dir(spark, "crawl_to_warehouse")
+    log, appended = log_from_dir(spark, data_dir), f"{target}/listing_log"
+    stored = lambda: read_listing_log(spark, appended) if path_exists(spark, appended) else log.limit(0)
+    first = log.count()
+    before = first + stored().count()
+    ingest_crawl_batch(spark, data_dir, appended)
+    after = first + stored().count()
+    view = PL.clean_listings(log.unionByName(stored()), columns=S.WAREHOUSE_COLUMNS)
+    report = _load_star(spark, data_dir, materialize(view, "warehouse_view"), target)
+    return spark.createDataFrame([("listing_log", before, after - before, after), *report], LOAD_REPORT)

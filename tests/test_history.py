@@ -31,12 +31,18 @@ def test_listings_stay_online_between_scrapes(spark):
     ]
 
 
-def test_versions_follow_days_and_come_back(spark):
+def test_versions_follow_days_and_come_back(spark, tmp_path):
     rows = [
         scrape("a", 1, 100.0, 0), scrape("a", 2, 100.0, 1, source="site_a"), scrape("a", 9, 100.0, 9), scrape("a", 4, 120.0, 3), scrape("a", 4, 130.0, 4),
         scrape("a", 6, 130.0, 2, negotiable=1), scrape("a", 1, 100.0, 5, source="site_b"), scrape("n", 3, None, 6, None), scrape("n", 5, None, 7, None),
     ]
-    got = history.listing_history(log_rows(spark, rows)).orderBy("source", "listing_id", "version").collect()
+    log, path = log_rows(spark, rows), str(tmp_path)
+    # Loaded in parts: the second brings late rows and repeats, the third nothing new.
+    assert history.load_history(log.filter("ingest_seq IN (0, 9, 3, 5, 6)"), path) == 3
+    assert history.load_history(log.filter("ingest_seq NOT IN (5, 6)"), path) == 2
+    assert history.load_history(log, path) == 0
+    assert history.stored_history(spark, path).exceptAll(history.versions(history.terms_by_day(log))).count() == 0
+    got = history.stored_history(spark, path).orderBy("source", "listing_id", "version").collect()
     assert [(r["source"], r["listing_id"], r["version"], r["valid_from"], r["valid_to"], r["scraped_days"], r["price"]) for r in got] == [
         ("site_a", "a", 1, DAY[1], DAY[3], 2, 100.0),
         ("site_a", "a", 2, DAY[4], DAY[5], 1, 130.0),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 from kvartal.operators.graph import linked_groups
-from kvartal.operators.identity import resolve_listing_identity
+from kvartal.operators.identity import cross_site_matches, merge_district_spellings, resolve_listing_identity
 from tests.helpers import log_rows
 
 SITE = "https://www.site-a.example/d/obyavlenie/"
@@ -61,3 +61,35 @@ def test_sites_case_and_missing_ids_stay_apart(spark):
         ("site_b", "5"): ("5", 1, 1),
         ("site_b", "6"): ("6", 1, 1),
     }
+
+
+def test_close_spellings_are_one_district(spark):
+    names = ["Yunusobod Tumani", "Yunusabad", "Yunusabad", "YUNUS-ABAD", "Chilanzar", "Chilonzor", "Olmazor", "Центр", "Центр!", "Uch", "Uchi", "Urgut"]
+    rows = [("R", n) for n in names] + [("Q", "Yunusobod"), (None, "Yunusabad"), ("Q", None)]
+    got = {(r["region"], r["district"]): tuple(r)[2:] for r in merge_district_spellings(spark.createDataFrame(rows, "region string, district string")).collect()}
+    assert got["R", "Yunusobod Tumani"] == (1, "Yunusabad", 3, 4) and got["R", "Yunusabad"] == (2, "Yunusabad", 3, 4)
+    assert got["R", "Chilonzor"] == (1, "Chilanzar", 2, 2) and got["Q", "Yunusobod"] == (1, "Yunusobod", 1, 1)
+    assert got["R", "Центр"] == (1, "Центр", 1, 1) and got["R", "Центр!"][1] == "Центр!"
+    assert got["R", "Uch"] == (1, "Uch", 2, 2) and got["R", "Urgut"][2] == 1 and len(got) == 12
+
+
+def test_matches_equal_greedy_pairing(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(120):
+        site = rng.choice(["d/obyavlenie", "property-info"])
+        rows.append((f"l{i:03d}", f"https://x/{site}/{i}", rng.choice(["R", None]), "Sale", rng.choice([1, 2]), 3, 9, round(50 + rng.random() * 3, 1), float(rng.choice([1000, 1010, 1049, 1052, 1100]))))
+    schema = "listing_id string, url string, region string, listing_type string, rooms int, floor int, total_floors int, total_area_m2 double, price_usd double"
+    got = {(r["site_a_id"], r["site_b_id"]) for r in cross_site_matches(spark.createDataFrame(rows, schema)).collect()}
+    pairs = []
+    for a in rows:
+        for b in rows:
+            price, area = round(abs(a[8] - b[8]), 2), round(abs(a[7] - b[7]), 2)
+            if "property-info" in b[1] and "property-info" not in a[1] and a[2] and a[2:7] == b[2:7] and area <= 1 and price <= 0.05 * max(a[8], b[8]):
+                pairs.append((price, area, a[0], b[0]))
+    expected, used = set(), set()
+    for *_, a, b in sorted(pairs):
+        if not {a, b} & used:
+            expected.add((a, b))
+            used |= {a, b}
+    assert got == expected and len(got) > 10
