@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kvartal.operators.clean import intent_score_exprs
+from kvartal.operators.numbering import consecutive_ids
 from kvartal.operators.stats import group_quantiles, histogram
 
 
@@ -127,8 +128,10 @@ def value_counts(df: DataFrame, columns: Sequence[str] = VALUE_COUNT_COLUMNS, to
         [], list(columns), "column_name", "value"
     )
     g = long.filter(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    out = g.withColumn("rank", F.row_number().over(w).cast("int"))
+    # All values are numbered in one order by ranges, and each column's ranks start at its first number.
+    placed = consecutive_ids(g, [F.col("column_name"), F.desc("count"), F.col("value")], 0, "_at")
+    firsts = placed.groupBy("column_name").agg(F.min("_at").alias("_first"))
+    out = placed.join(firsts, "column_name").withColumn("rank", (F.col("_at") - F.col("_first") + 1).cast("int"))
     if top is not None:
         out = out.filter(F.col("rank") <= top)
     return out.select("column_name", "value", F.col("count").cast("long"), "rank")
