@@ -211,7 +211,8 @@ def new_page_records(pages: DataFrame, store: DataFrame) -> DataFrame:
     known = known_ids(store).select(F.col("source").alias("_ks"), F.col("listing_id").alias("_kid"))
     fresh = det.join(known, (det.source == known._ks) & (det.url_id == known._kid), "left_anti")
     first = fresh.groupBy("source", "url_id").agg(F.min("page_id").alias("page_id")).select("page_id")
-    return extract_pages(pages.join(first, "page_id", "left_semi"))
+    # Written once, since extraction reads them for either site.
+    return extract_pages(materialize(pages.join(first, "page_id", "left_semi"), "new-pages"))
 
 
 def ingest_batch(pages: DataFrame, store: DataFrame) -> DataFrame:
