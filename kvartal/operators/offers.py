@@ -1,4 +1,4 @@
-"""Offers compared: a score for each, the ones that nothing beats, and a cube of district prices."""
+"""Offers compared: scores, the ones that nothing beats, what comparable ones cost, and a cube of market prices."""
 
 from __future__ import annotations
 
@@ -77,6 +77,36 @@ def best_offers(sales: DataFrame) -> DataFrame:
     return rows.join(prices.select("*", cheaper), [*place, "price_usd"]).filter(~F.coalesce(beaten, F.lit(False))).select(*rows.columns)
 
 
+def comparable_sales(sales: DataFrame, k: int = 5) -> DataFrame:
+    """What each sale listing should cost, by the `k` listings of its district and room count with the nearest areas.
+
+    Areas are told apart to hundredths of a square metre. The k nearest then lie
+    on the listing's own area and the k + 1 next ones on either side, and of each
+    area only the k + 1 lowest ids can be among them. So windows run over
+    distinct areas, with a bounded number of listings each, however many share one.
+    """
+    market = ["region", "district", "rooms"]
+    rows = sales.filter("region IS NOT NULL AND district IS NOT NULL AND price_per_sqr IS NOT NULL").select(
+        "listing_id", "price_usd", "price_per_sqr", "total_area_m2", *market, F.round("total_area_m2", 2).alias("area")
+    )
+    rows = rows.withColumn("rooms", F.coalesce("rooms", F.lit(-1)))
+    lowest = F.row_number().over(Window.partitionBy(*market, "area").orderBy("listing_id"))
+    listing = F.struct("area", "listing_id", "price_per_sqr")
+    areas = rows.withColumn("place", lowest).filter(F.col("place") <= k + 1).groupBy(*market, "area").agg(F.collect_list(listing).alias("members"))
+    around = Window.partitionBy(*market).orderBy("area").rowsBetween(-k - 1, k + 1)
+    near = areas.select(*market, "area", F.flatten(F.collect_list("members").over(around)).alias("near"))
+
+    others = F.filter("near", lambda x: x["listing_id"] != F.col("listing_id"))
+    gap = lambda x: F.round(F.abs(x["area"] - F.col("area")), 2).alias("gap")
+    ranked = F.slice(F.array_sort(F.transform(others, lambda x: F.struct(gap(x), x["listing_id"].alias("id"), x["price_per_sqr"].alias("price")))), 1, k)
+    prices = F.array_sort(F.transform("nearest", lambda x: x["price"]))
+    middle = lambda shift: F.get(prices, F.floor((F.size("nearest") - shift) / 2).cast("int"))
+    found = rows.join(near, [*market, "area"]).withColumn("nearest", ranked)
+    found = found.withColumn("estimate_usd", F.when(F.size("nearest") > 0, (middle(1) + middle(0)) / 2 * F.col("total_area_m2")))
+    ids = F.transform("nearest", lambda x: x["id"]).alias("comparable_ids")
+    return found.select("listing_id", "price_usd", ids, "estimate_usd", F.try_divide("price_usd", "estimate_usd").alias("ratio"))
+
+
 def market_cube(sales: DataFrame) -> DataFrame:
     """Price per m2 and amenities for every combination of region, district, building type and rooms, with subtotals.
 

@@ -429,6 +429,11 @@ def best_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.best_offers(_sales(spark, data_dir, *columns))
 
 
+def comparable_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ["listing_id", "region", "district", "rooms", "price_usd", "price_per_sqr", "total_area_m2"]
+    return offers.comparable_sales(_sales(spark, data_dir, *columns))
+
+
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.market_cube(_sales(spark, data_dir, "price_per_sqr", *offers.CUBE_DIMENSIONS, *S.AMENITY_FLAGS))
 

@@ -22,7 +22,7 @@ def sales():
     rows = []
     for i in range(160):
         flags = [int(rng.random() < 0.3) for _ in S.TAG_FLAGS]
-        price, area = pick(100.0, 200.0, 300.0, 400.0), pick(30.0, 40.0, 50.0, 60.0)
+        price, area = pick(100.0, 200.0, 300.0, 400.0), pick(30.0, 40.0, 50.0, 60.0, 45.5, 54.5)
         rows.append((f"l{i:03d}", pick("R", "Q", None), pick("D", "E", None), pick("brick", None), pick(1, 2), price, pick(price / area, None), area,
                      pick("euro_renovation", "needs_renovation", "average_condition", None), "u", *flags))
     return rows
@@ -63,6 +63,22 @@ def test_market_cube_equals_brute_force(spark, sales):
         assert got[key]["price_rank"] == 1 + sum(k[0] == key[0] and round(m, 4) < round(medians[key], 4) for k, m in medians.items())
 
 
+def test_comparables_equal_brute_force(spark, sales):
+    got = {r["listing_id"]: r for r in offers.comparable_sales(spark.createDataFrame(sales, SCHEMA)).collect()}
+    rows = [r for r in named(sales) if r["region"] and r["district"] and r["price_per_sqr"] is not None]
+    assert set(got) == {r["listing_id"] for r in rows}
+    for r in rows:
+        peers = [x for x in rows if x is not r and all(x[c] == r[c] for c in ("region", "district", "rooms"))]
+        peers = sorted(peers, key=lambda x: (round(abs(x["total_area_m2"] - r["total_area_m2"]), 2), x["listing_id"]))[:5]
+        found = got[r["listing_id"]]
+        assert found["comparable_ids"] == [x["listing_id"] for x in peers]
+        if peers:
+            estimate = statistics.median(x["price_per_sqr"] for x in peers) * r["total_area_m2"]
+            assert found["estimate_usd"] == pytest.approx(estimate) and found["ratio"] == pytest.approx(r["price_usd"] / estimate)
+        else:
+            assert found["estimate_usd"] is None and found["ratio"] is None
+
+
 def test_better_listings_score_higher(spark, sales):
     got = {r["listing_id"]: r for r in offers.listing_score(spark.createDataFrame(sales, SCHEMA)).collect()}
     rows = [r for r in named(sales) if r["price_per_sqr"] is not None]
