@@ -35,6 +35,8 @@ from kvartal.llm.text import STEP, flat_bytes, mixed, owners, span_hashes, text_
 
 SPACE = "▁"
 N_BEST = 3
+# Text that a task encodes at one time; its lattice takes several hundred times as much memory.
+SLICE_BYTES = 1 << 20
 SEGMENT = "struct<score:double,changes:array<struct<at:int,length:int,ids:array<int>>>>"
 
 
@@ -301,7 +303,7 @@ def encode_texts(docs: DataFrame, text: str = "text", model: str | None = None,
         lattice = PieceLattice(path, n_best)
         change = pa.struct([("at", pa.int32()), ("length", pa.int32()), ("ids", pa.list_(pa.int32()))])
         kind = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(change))]))
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE_BYTES):
             texts = pc.fill_null(part.column("text"), "").to_pylist()
             ids, counts, best = lattice.encode(texts)
             ends = np.concatenate([[0], np.cumsum(counts)])
