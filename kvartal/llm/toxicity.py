@@ -124,11 +124,17 @@ def _telling(texts: list[str], toxic: np.ndarray, most: int) -> np.ndarray:
 
 
 def fit(texts: list[str], toxic: np.ndarray, most: int = MAX_FEATURES, fairness: float = 1.0, ridge: float = 2e-3, steps: int = 400) -> Model:
-    """Logistic regression by accelerated gradient descent, with the counterfactual penalty."""
-    if not len(toxic) or toxic.all() or not toxic.any():
+    """Logistic regression by accelerated gradient descent, with the counterfactual penalty.
+
+    The penalty compares up to 2,000 of the texts, evenly spread, with their
+    counterparts. If no word tells toxic texts from others, or all have one
+    label, every text scores the share of toxic ones.
+    """
+    one_class = not len(toxic) or toxic.all() or not toxic.any()
+    features = np.zeros(0, np.uint64) if one_class else _telling(texts, toxic, most)
+    if not len(features):
         rate = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-6, 1 - 1e-6))
         return Model(np.zeros(0, np.uint64), np.zeros(0), float(np.log(rate / (1 - rate))))
-    features = _telling(texts, toxic, most)
     x = _matrix(texts, features)
     before, after = counterfactuals(texts[:: max(1, len(texts) // 1000)])
     change = _matrix(after, features) - _matrix(before, features)
@@ -154,13 +160,17 @@ def held_out(id: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED) -> Model:
-    """Fit on at most `max_labelled` labelled documents, chosen by the hash of their id, none of them held out."""
+    """Fit on at most `max_labelled` labelled documents, chosen by the hash of their id, none of them held out.
+
+    Equal texts count once, as toxic if at least half of their labels say so.
+    """
     usable = labels.filter(F.col("toxic").isNotNull() & F.col(id).isNotNull() & ~held_out(F.col(id)))
     sample = usable.select(F.col(id).alias("_id"), F.col("toxic").cast("int").alias("_toxic"))
     sample = sample.orderBy(F.xxhash64("_id"), "_toxic").limit(max_labelled)
-    found = docs.join(F.broadcast(sample), F.col(id) == F.col("_id")).select("_id", "_toxic", F.coalesce(text, F.lit("")).alias("text"))
-    rows = found.dropDuplicates(["text"]).toArrow().sort_by("_id")
-    return fit(rows.column("text").to_pylist(), rows.column("_toxic").to_numpy() == 1)
+    texts = docs.select(F.col(id).alias("_id"), F.coalesce(text, F.lit("")).alias("text"))
+    found = texts.join(F.broadcast(sample), "_id").groupBy("text").agg(F.min("_id").alias("_id"), (F.avg("_toxic") >= 0.5).alias("_toxic"))
+    rows = found.toArrow().sort_by("_id")
+    return fit(rows.column("text").to_pylist(), rows.column("_toxic").to_numpy())
 
 
 def score(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text") -> DataFrame:
