@@ -153,6 +153,8 @@ def all_spans(text: str, tags: np.ndarray) -> list[tuple[int, int, str, bool]]:
 def train_on(docs: DataFrame, text: str = "text", sample: int = SAMPLE_TEXTS) -> Tagger:
     """A tagger trained on invented values within the style of `sample` texts, chosen by their hash.
 
+    Of each text the first 20,000 characters serve as an example of style.
+
     The training runs in one task, where numpy keeps to the cores of the task.
     """
     some = docs.filter(F.length(text) > 0).select(F.substring(text, 1, 20_000).alias("text")).orderBy(F.xxhash64("text"), "text").limit(sample)
