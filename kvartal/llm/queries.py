@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kvartal.llm import decontaminate, main_text, near_duplicates, passages, personal_data, pieces, quality, secret_scan, token_lengths, top_matches, toxicity, whitening
 from kvartal.llm.vectors import grid_points
+from kvartal.plans.storage import materialize
 from kvartal.sources.tables import table_path
 
 
@@ -47,7 +48,8 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every token length that occurs, what a context limit at that length would cut off."""
     lengths = token_lengths.token_lengths(documents(spark, data_dir))
-    return token_lengths.limit_table(token_lengths.length_histogram(lengths))
+    # Stored, since the table reads it twice and the lengths come from encoding the whole corpus.
+    return token_lengths.limit_table(materialize(token_lengths.length_histogram(lengths), "token-lengths"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
