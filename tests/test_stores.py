@@ -78,3 +78,12 @@ def test_lenient_reader_counts_fields_outside_quotes(spark, tmp_path):
     path.write_text("\n".join(lines) + "\n", encoding="utf-8")
     got = {r["listing_id"]: (r["url"], r["region"]) for r in read_listings_lenient(spark, str(path)).collect()}
     assert got == {"a": ("x;y;z", "r"), "b": ("x;y", None), "e": ('5" pipe', "r"), "f": ("two\nlines; here", "r"), "g": (None, None)}
+
+
+def test_lenient_reader_takes_long_quoted_fields(spark, tmp_path):
+    path = tmp_path / "long.csv"
+    text = 'so;""' * 50_000
+    path.write_text(f'listing_id;url;description\na;u;"{text}"\nb;u;"{text}";x;y\nc;"{text}"\n')
+    got = {r["listing_id"]: (r["url"], r["description"]) for r in read_listings_lenient(spark, str(path)).collect()}
+    plain = text.replace('""', '"')
+    assert got == {"a": ("u", plain), "c": (plain, None)}
