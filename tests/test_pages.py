@@ -259,3 +259,10 @@ def test_store_append_is_idempotent_and_refuses_broken_store(spark):
     with pytest.raises(Exception):
         append_crawl_batch(spark, pages, broken)
     assert os.listdir(broken) == ["part-0.parquet"]
+
+
+def test_apartment_filter_does_not_repeat_the_node_lookups(spark):
+    pages = page_elements(spark.createDataFrame([], S.PAGE_SCHEMA))
+    plan = X.extract_site_b(pages)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter (" in line]
+    assert filters and not any("lambda" in line for line in filters)
