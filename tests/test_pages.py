@@ -266,3 +266,10 @@ def test_apartment_filter_does_not_repeat_the_node_lookups(spark):
     plan = X.extract_site_b(pages)._jdf.queryExecution().optimizedPlan().toString()
     filters = [line for line in plan.splitlines() if "Filter (" in line]
     assert filters and not any("lambda" in line for line in filters)
+
+
+def test_node_lookup_stops_at_its_first_match(spark):
+    els = page_elements(_pages(spark, [{"html": "<p>one</p><p>two</p><b>three</b>"}]))
+    second = X.first("CASE WHEN e.text = 'three' THEN raise_error('looked too far') ELSE e.text = 'two' END")
+    assert els.selectExpr(f"{second}.text AS text").first()["text"] == "two"
+    assert els.selectExpr(f"{X.first('e.tag = ' + repr('table'))}.text AS text").first()["text"] is None
